@@ -1,0 +1,15 @@
+"""Text helpers that Spark has no native expression for."""
+
+from __future__ import annotations
+
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+@F.pandas_udf(T.StringType())
+def nfc(values: pd.Series) -> pd.Series:
+    """Unicode NFC composition, one Arrow batch at a time; null stays null."""
+    return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
