@@ -43,7 +43,7 @@ def join_list(c, sep: str = "|") -> Column:
 
 def is_compact_date_text(c) -> Column:
     """True when the text is exactly eight ASCII digits."""
-    return _col(c).rlike("^[0-9]{8}$")
+    return _col(c).rlike(r"^[0-9]{8}\z")
 
 
 def parse_compact_date(c, fmt: str = "yyyyMMdd") -> Column:
@@ -61,7 +61,7 @@ def parse_iso_date(c) -> Column:
     """Parse ``yyyy-MM-dd`` text (exactly that shape) into a date, else null."""
     text = _col(c)
     return F.when(
-        text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd")
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd")
     )
 
 
