@@ -8,6 +8,7 @@ on ANSI mode being on or off.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -109,4 +110,4 @@ def firm_key(c) -> Column:
 
 def split_list(c, sep: str = "|") -> Column:
     """Split a joined list back into its elements (null stays null)."""
-    return F.split(_col(c), F.lit(sep), -1)
+    return F.split(_col(c), re.escape(sep), -1)
