@@ -2,8 +2,8 @@
 
 Each ``<query>.sql`` file beside this module is plain DuckDB SQL over the
 feed's tables registered as views under their names. The shared steps are
-kept once, in ``cleaned_records.sql`` and ``classified_records.sql``; a query
-file names them as ``{{cleaned_records}}`` or ``{{classified_records}}``.
+kept once, in ``cleaned_records.sql``, ``classified_records.sql`` and
+``merged_curated.sql``; a query file names one as ``{{name}}``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_FRAGMENTS = ("classified_records", "cleaned_records")
+_FRAGMENTS = ("merged_curated", "classified_records", "cleaned_records")
 
 
 def _expand(sql: str) -> str:
@@ -28,6 +28,11 @@ def oracle_for(name: str) -> str:
     return _expand((_HERE / f"{name}.sql").read_text())
 
 
+def expand(sql: str) -> str:
+    """Replace the shared-step names in any SQL text with their subqueries."""
+    return _expand(sql)
+
+
 def oracle_queries() -> dict[str, str]:
     """Every query that has oracle SQL, by name."""
     return {
