@@ -20,6 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakesift.operators.quality import latest_versions
 from lakesift.spec import RECALL_FEED, FeedSpec
@@ -90,17 +91,20 @@ def _clear_partitions(
         f"CREATE TABLE `{name}` ({_ddl(_curated_file_schema(spec))}) USING parquet "
         f"PARTITIONED BY ({', '.join(part_cols)}) LOCATION '{table_path}'"
     )
+    empty = f"{name}_empty"
+    data_schema = T.StructType([f for f in spec.curated_schema().fields if f.name in data_cols])
+    spark.createDataFrame([], data_schema).createOrReplaceTempView(empty)
     try:
         spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
         select = ", ".join(f"`{c}`" for c in data_cols)
         for values in partitions:
             spec_sql = ", ".join(f"{c} = '{v}'" for c, v in zip(part_cols, values))
             spark.sql(
-                f"INSERT OVERWRITE TABLE `{name}` PARTITION ({spec_sql}) "
-                f"SELECT {select} FROM `{name}` WHERE false"
+                f"INSERT OVERWRITE TABLE `{name}` PARTITION ({spec_sql}) SELECT {select} FROM `{empty}`"
             )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        spark.catalog.dropTempView(empty)
 
 
 def change_log(before: DataFrame, after: DataFrame, spec: FeedSpec = RECALL_FEED) -> DataFrame:

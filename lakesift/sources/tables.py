@@ -5,6 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than the session's parallelism.
+
+    A table stored as one large row group is read by one task; per-row work
+    on it (parsing, cleaning) then runs on one core. Large inputs already
+    have many splits and are returned unchanged, so they never pay for the
+    extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -16,7 +30,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def recall_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw feed records, one row per element of a payload's record array."""
-    return read_table(spark, tables_dir, "recall_records")
+    return spread_small_input(read_table(spark, tables_dir, "recall_records"))
 
 
 def curated_recalls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,7 +40,7 @@ def curated_recalls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed raw files: path, run id, date folder, landing time and bytes."""
-    return read_table(spark, tables_dir, "raw_payloads")
+    return spread_small_input(read_table(spark, tables_dir, "raw_payloads"))
 
 
 def landing_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
