@@ -393,3 +393,47 @@ def curated_cross_month_duplicates_of(curated: DataFrame) -> DataFrame:
 def curated_cross_month_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys the curated table holds in more than one year-month partition."""
     return curated_cross_month_duplicates_of(curated_recalls(spark, tables_dir))
+
+
+# -- entity resolution ---------------------------------------------------------
+
+
+def firm_entity_resolution_of(curated: DataFrame) -> DataFrame:
+    from lakesift.operators.graph import connected_components
+
+    codes = F.transform(split_list("product_ndc"), lambda c: F.substring_index(c, "-", 1))
+    pairs = (
+        curated.where(F.col("recalling_firm").isNotNull() & F.col("product_ndc").isNotNull())
+        .select("recalling_firm", F.explode(F.array_distinct(codes)).alias("labeler"))
+        .where(F.col("labeler") != "")
+        .distinct()
+    )
+    edges = with_firm_key(pairs).select("firm_key", "labeler")
+    comps = connected_components(edges, "firm_key", "labeler")
+    return comps.select(
+        F.col("node").alias("firm_key"),
+        F.col("component").alias("entity"),
+        F.col("component_size").alias("entity_size"),
+    )
+
+
+def firm_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Firm keys grouped into entities linked by shared product labeler codes."""
+    return firm_entity_resolution_of(curated_recalls(spark, tables_dir))
+
+
+def linked_recall_events_of(curated: DataFrame) -> DataFrame:
+    from lakesift.operators.graph import connected_components
+
+    edges = (
+        curated.where(F.col("product_ndc").isNotNull())
+        .select("event_id", F.explode(F.array_distinct(split_list("product_ndc"))).alias("code"))
+        .where(F.col("code") != "")
+    )
+    comps = connected_components(edges, "event_id", "code")
+    return comps.select(F.col("node").alias("event_id"), "component", "component_size")
+
+
+def linked_recall_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recall events grouped into components linked by shared product codes."""
+    return linked_recall_events_of(curated_recalls(spark, tables_dir))
