@@ -437,3 +437,37 @@ def linked_recall_events_of(curated: DataFrame) -> DataFrame:
 def linked_recall_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recall events grouped into components linked by shared product codes."""
     return linked_recall_events_of(curated_recalls(spark, tables_dir))
+
+
+# -- near-duplicate reasons ----------------------------------------------------------
+
+
+def near_duplicate_reason_clusters_of(curated: DataFrame) -> DataFrame:
+    """Curated rows whose reasons are near copies of reasons under other keys.
+
+    One row per curated identity (key, year, month) in a cluster spanning
+    at least two keys: the cluster id (its smallest row id) and the number
+    of distinct keys it holds.
+    """
+    from lakesift.operators.similarity import near_duplicate_clusters
+
+    ident = ["event_id", "recall_number", "report_year", "report_month"]
+    rows = (
+        curated.where(F.col("reason_for_recall").isNotNull())
+        .select(*ident, "reason_for_recall")
+        .dropDuplicates(ident)
+        .withColumn("row_id", F.to_json(F.struct(*ident)))
+    )
+    clusters = near_duplicate_clusters(rows, "row_id", "reason_for_recall")
+    members = rows.join(clusters, "row_id")
+    keys = members.groupBy("cluster").agg(F.count_distinct("event_id", "recall_number").alias("key_count"))
+    return (
+        members.join(keys, "cluster")
+        .where(F.col("key_count") > 1)
+        .select(*ident, F.col("cluster").alias("cluster_id"), F.col("key_count").alias("cluster_keys"))
+    )
+
+
+def near_duplicate_reason_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated recalls whose reason texts are near copies across different keys."""
+    return near_duplicate_reason_clusters_of(curated_recalls(spark, tables_dir))
