@@ -292,15 +292,17 @@ def out_of_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def status_transitions_of(labelled: DataFrame) -> DataFrame:
     """Status changes between consecutive versions of each key, oldest first.
 
-    The window runs over a key's rule-passing versions only; a key's group is
-    streamed through one sorted window frame (spilling as needed), pairing
-    each row with the previous one.
+    Exact copies sit next to each other in the total version order and never
+    change status, so they are collapsed first (a distinct with map-side
+    combine); a large group of copies then costs one row. The window runs
+    over each key's distinct versions, pairing each with the previous one.
     """
     e = F.col(ERROR)
     passing = labelled.where(e.isNull() | (e == RECALL_FEED.duplicate_label)).drop(ERROR)
-    cols = [c for c in RECALL_FEED.curated_columns]
+    cols = list(RECALL_FEED.curated_columns)
+    versions = passing.select(*cols).distinct()
     w = Window.partitionBy(*RECALL_FEED.key).orderBy(*oldest_first_order(cols))
-    pairs = passing.select(
+    pairs = versions.select(
         F.lag("status").over(w).alias("from_status"),
         F.col("status").alias("to_status"),
         F.row_number().over(w).alias("_pos"),
