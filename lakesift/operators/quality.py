@@ -114,3 +114,52 @@ def count_by_reason(quarantine: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("invalid_record_count"))
         .orderBy(F.col("invalid_record_count").desc(), F.col(ERROR).asc())
     )
+
+
+def summarize_cleaned(cleaned: DataFrame, spec: FeedSpec = RECALL_FEED) -> DataFrame:
+    """Raw, valid and invalid counts straight from cleaned rows.
+
+    Exactly one row per distinct key among rule-passing rows is valid, so the
+    valid count is that distinct count; everything else is invalid. This
+    needs one aggregation (distinct keys combined map-side), not the full
+    classification.
+    """
+    label = rule_label(spec)
+    key = F.when(label.isNull(), F.struct(*[F.col(k) for k in spec.key]))
+    counts = cleaned.agg(
+        F.count(F.lit(1)).alias("raw_record_count"),
+        F.count_distinct(key).alias("valid_record_count"),
+    )
+    return counts.select(
+        "raw_record_count",
+        "valid_record_count",
+        (F.col("raw_record_count") - F.col("valid_record_count")).alias("invalid_record_count"),
+    )
+
+
+def reason_counts_cleaned(cleaned: DataFrame, spec: FeedSpec = RECALL_FEED) -> DataFrame:
+    """Rejected rows per reason from cleaned rows, without ranking versions.
+
+    Rule failures are counted directly; superseded versions are the
+    rule-passing rows minus one per distinct key.
+    """
+    label = rule_label(spec)
+    key = F.when(label.isNull(), F.struct(*[F.col(k) for k in spec.key]))
+    row = cleaned.agg(
+        *[F.count_if(label == F.lit(name)).alias(f"_r{i}") for i, (_, name) in enumerate(spec.rules)],
+        F.count_if(label.isNull()).alias("_passing"),
+        F.count_distinct(key).alias("_keys"),
+    )
+    pairs = [F.struct(F.lit(name).alias(ERROR), F.col(f"_r{i}").alias("invalid_record_count"))
+             for i, (_, name) in enumerate(spec.rules)]
+    pairs.append(
+        F.struct(
+            F.lit(spec.duplicate_label).alias(ERROR),
+            (F.col("_passing") - F.col("_keys")).alias("invalid_record_count"),
+        )
+    )
+    return (
+        row.select(F.inline(F.array(*pairs)))
+        .where(F.col("invalid_record_count") > 0)
+        .orderBy(F.col("invalid_record_count").desc(), F.col(ERROR).asc())
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesift.operators.curate import curate_records as _curate
-from lakesift.operators.quality import classify_labelled, count_by_reason, summarize
+from lakesift.operators.quality import classify_labelled, reason_counts_cleaned, summarize_cleaned
 from lakesift.sources.tables import recall_records
 from lakesift.spec import RECALL_FEED
 
@@ -33,9 +33,9 @@ def classify_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw, valid and invalid counts of the whole record table as one batch."""
-    return summarize(classify_records(spark, tables_dir))
+    return summarize_cleaned(cleaned_records(spark, tables_dir), RECALL_FEED)
 
 
 def invalid_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined records per rejection reason, largest first."""
-    return count_by_reason(classify_records(spark, tables_dir))
+    return reason_counts_cleaned(cleaned_records(spark, tables_dir), RECALL_FEED)

@@ -142,3 +142,12 @@ def test_wrong_shapes_and_numbers(spark, tmp_path):
     assert rows["8"].brand_name is None
     bad_files = [r.file_path.rsplit("/", 1)[-1] for r in s.unparsed_files.collect()]
     assert bad_files == ["t.json"]
+
+
+def test_cheap_counts_equal_full_classification(spark, odd_dir):
+    from lakesift.operators.quality import classify_labelled, count_by_reason, summarize
+    from lakesift.plans.records import cleaned_records, invalid_by_reason, run_summary
+
+    full = classify_labelled(cleaned_records(spark, odd_dir))
+    assert run_summary(spark, odd_dir).collect() == summarize(full).collect()
+    assert invalid_by_reason(spark, odd_dir).collect() == count_by_reason(full).collect()
