@@ -35,7 +35,6 @@ from lakesift.operators.quality import classify
 from lakesift.sources.envelopes import (
     PARSE_OK,
     envelope_records,
-    file_outcomes,
     parse_envelopes,
     read_envelope_folder,
 )
@@ -138,8 +137,8 @@ def run_batch(
         valid_n, invalid_n = write_batch(batch, output_path, invalid_path, spec, after_write)
     finally:
         batch.unpersist()
-    unparsed = file_outcomes(parse_envelopes(files, spec=spec)).where(
-        F.col("parse_status") != PARSE_OK
+    unparsed = (
+        parse_envelopes(files, spec=spec).drop("records").where(F.col("parse_status") != PARSE_OK)
     )
     summary = BatchSummary(valid_n + invalid_n, valid_n, invalid_n, unparsed)
     log.info("batch %s: %s", input_path, summary.as_row())

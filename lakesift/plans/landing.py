@@ -67,7 +67,7 @@ def flatten_payload_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One line per landing run: its file's existence, size, parse outcome and record count."""
     manifest = landing_manifest(spark, tables_dir)
-    outcomes = file_outcomes(parsed_payloads(spark, tables_dir)).select(
+    outcomes = parsed_payloads(spark, tables_dir).select(
         F.col("file_path").alias("_path"), "size_bytes", "parse_status", "record_count"
     )
     joined = manifest.join(outcomes, manifest["expected_path"] == outcomes["_path"], "left")
@@ -162,7 +162,7 @@ def landing_gap_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payload_volume_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC landing month: files, bytes, empty files and records carried."""
-    outcomes = file_outcomes(parsed_payloads(spark, tables_dir, keep=("landed_at",)))
+    outcomes = parsed_payloads(spark, tables_dir, keep=("landed_at",)).drop("records")
     day = utc_date(F.col("landed_at"))
     return (
         outcomes.groupBy(F.year(day).alias("landing_year"), F.month(day).alias("landing_month"))
