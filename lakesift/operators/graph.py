@@ -20,12 +20,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesift.sources.lake import ensure_checkpoint_dir
+
 # Safety stop: a component's diameter bounds the rounds needed.
 MAX_ROUNDS = 200
 
 
 def connected_components(edges: DataFrame, node: str = "node", hub: str = "hub") -> DataFrame:
     """(node, component, component_size) for every node with at least one edge."""
+    ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(node).alias("node"), F.col(hub).alias("hub")).distinct().checkpoint()
     labels = e.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(MAX_ROUNDS):

@@ -54,8 +54,9 @@ def merge_into_curated(
 
     Returns the year-month partitions that were rewritten or cleared.
     """
-    from lakesift.sources.lake import read_curated, write_curated
+    from lakesift.sources.lake import ensure_checkpoint_dir, read_curated, write_curated
 
+    ensure_checkpoint_dir(spark)
     parts = list(spec.partition_columns)
     target = read_curated(spark, table_path, spec)
     removed, added = changed_rows(target, batch, spec)

@@ -14,6 +14,7 @@ from lakesift.operators.quality import ERROR, classify_labelled
 from lakesift.plans.batch import NoRecordsError, run_batch, run_landed_batch, write_batch
 from lakesift.sources.envelopes import envelope_records, parse_envelopes
 from lakesift.sources.lake import (
+    ensure_checkpoint_dir,
     publish_views,
     read_curated,
     work_folder,
@@ -233,6 +234,7 @@ def run_schedule(
     :func:`final_tables`); they are computed and written in one pass rather
     than one job per run. Returns one row per run, checkpointed.
     """
+    ensure_checkpoint_dir(spark)
     runs, labelled = schedule_outcomes(manifest, payloads, spec)
     labelled = labelled.checkpoint(eager=True)
     curated, quarantine = final_tables(labelled, spec)

@@ -37,6 +37,13 @@ def work_root(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the session's ``spark.checkpoint.dir`` if not yet set."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(work_root(spark))
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the work root for one job's tables."""
     return f"{work_root(spark)}/lakesift/{label}-{uuid.uuid4().hex}"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesift.functions.cleaning import parse_iso_date
+from lakesift.sources.lake import ensure_checkpoint_dir
 
 MANIFEST_SCHEMA = T.StructType(
     [T.StructField("relative_path", T.StringType()), T.StructField("size_bytes", T.LongType())]
@@ -71,6 +72,7 @@ def land_payloads(files: DataFrame, root: str) -> DataFrame:
     the returned manifest (relative_path, size_bytes) is checkpointed so that
     reading it never writes again.
     """
+    ensure_checkpoint_dir(files.sparkSession)
     manifest = files.select("relative_path", "body").mapInArrow(_writer(root), MANIFEST_SCHEMA)
     return manifest.checkpoint(eager=True)
 
