@@ -8,7 +8,7 @@ before any coarser grouping, so a hot value costs one row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesift.functions.cleaning import (
@@ -294,22 +294,22 @@ def status_transitions_of(labelled: DataFrame) -> DataFrame:
 
     Exact copies sit next to each other in the total version order and never
     change status, so they are collapsed first (a distinct with map-side
-    combine); a large group of copies then costs one row. The window runs
-    over each key's distinct versions, pairing each with the previous one.
+    combine); a large group of copies then costs one row. Each distinct
+    version is then paired with the previous one, with keys of many
+    versions split into range segments (see :func:`rank_within_key`).
     """
+    from lakesift.operators.ordering import rank_within_key
+
     e = F.col(ERROR)
     passing = labelled.where(e.isNull() | (e == RECALL_FEED.duplicate_label)).drop(ERROR)
     cols = list(RECALL_FEED.curated_columns)
     versions = passing.select(*cols).distinct()
-    w = Window.partitionBy(*RECALL_FEED.key).orderBy(*oldest_first_order(cols))
-    pairs = versions.select(
-        F.lag("status").over(w).alias("from_status"),
-        F.col("status").alias("to_status"),
-        F.row_number().over(w).alias("_pos"),
+    ranked = rank_within_key(
+        versions, list(RECALL_FEED.key), oldest_first_order(cols), previous=["status"], rank_col="_pos"
     )
     return (
-        pairs.where((F.col("_pos") > 1) & ~F.col("from_status").eqNullSafe(F.col("to_status")))
-        .groupBy("from_status", "to_status")
+        ranked.where((F.col("_pos") > 1) & ~F.col("previous_status").eqNullSafe(F.col("status")))
+        .groupBy(F.col("previous_status").alias("from_status"), F.col("status").alias("to_status"))
         .agg(F.count(F.lit(1)).alias("transition_count"))
     )
 

@@ -6,7 +6,7 @@ team can look at what that step alone produces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesift.functions.cleaning import parse_iso_date, trim_spaces
@@ -36,12 +36,16 @@ def validate_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule-passing records numbered per key in version order (1 is the newest).
 
-    This ranks every version of a key in one window; the classification
-    itself never needs the full ranking (see ``keep_latest``).
+    A key with many versions is split into range segments and ranked piece
+    by piece (see :func:`rank_within_key`); the classification itself never
+    needs the full ranking (see ``keep_latest``).
     """
+    from lakesift.operators.ordering import rank_within_key
+
     passing = validate(cleaned_records(spark, tables_dir)).where(F.col(ERROR).isNull()).drop(ERROR)
-    w = Window.partitionBy(*RECALL_FEED.key).orderBy(*version_order(passing.columns))
-    return passing.withColumn("record_rank", F.row_number().over(w))
+    return rank_within_key(
+        passing, list(RECALL_FEED.key), version_order(passing.columns), rank_col="record_rank"
+    )
 
 
 def keep_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
