@@ -56,3 +56,55 @@ def parse_file(body: bytes) -> dict:
     out["record_count"] = len(records)
     out["shape_error_count"] = sum(1 for r in records if _shape_error(r))
     return out
+
+
+SENTINELS = ("", "N/A", "null", "NULL")
+
+
+def _text(v):
+    if v is None or isinstance(v, (bool, list, dict)):
+        return None
+    s = str(v).strip(" ")
+    return None if s in SENTINELS else s
+
+
+def _date(v):
+    import datetime as dt
+
+    s = _text(v)
+    if s is None or len(s) != 8 or not s.isascii() or not s.isdigit():
+        return None
+    try:
+        return dt.date(int(s[:4]), int(s[4:6]), int(s[6:]))
+    except ValueError:
+        return None
+
+
+def _joined(v):
+    if not isinstance(v, list) or not v:
+        return None
+    if any(not (x is None or isinstance(x, str)) for x in v):
+        return None
+    return "|".join(x for x in v if x is not None)
+
+
+def flatten_file(path: str, body: bytes, ingest_date):
+    """Cleaned 25-column rows of one file, as the transform should produce them."""
+    if not body or parse_file(body)["parse_status"] != "ok":
+        return []
+    if body.startswith(b"\xef\xbb\xbf"):
+        body = body[3:]
+    rows = []
+    for rec in json.loads(body.decode("utf-8"))["results"]:
+        if rec is None:
+            continue
+        rec = rec if isinstance(rec, dict) else {}
+        ids = rec.get("product_ids")
+        ids = ids if isinstance(ids, dict) else {}
+        text = [_text(rec.get(f)) for f in TEXT_FIELDS[:12]]
+        dates = [_date(rec.get(f)) for f in TEXT_FIELDS[12:]]
+        lists = [_joined(ids.get(f)) for f in LIST_FIELDS]
+        report = dates[0]
+        rows.append((*text, *dates, *lists, _text(path), ingest_date,
+                     report.year if report else None, report.month if report else None))
+    return rows

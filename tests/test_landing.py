@@ -100,3 +100,14 @@ def test_land_raw_payloads_writes_zero_byte_files(spark, tmp_path):
     rows = sorted(spark_rows(landing.land_raw_payloads_to(df, root)))
     assert rows == [("raw/x/ingest_date=2024-01-02/e_1.json", 0), ("raw/x/ingest_date=2024-01-02/e_2.json", 5)]
     assert os.path.getsize(os.path.join(root, rows[0][0])) == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_flatten_payload_records_matches_python(spark, data_root, folder):
+    from tests.payload_model import flatten_file
+
+    tables_dir = str(data_root / folder)
+    day = dt.date(2024, 1, 1)
+    expected = [r for p, _r, _d, _a, b in _payloads(tables_dir) for r in flatten_file(p, bytes(b), day)]
+    actual = spark_rows(landing.flatten_payload_records(spark, tables_dir))
+    assert_same_rows(actual, expected)
