@@ -61,7 +61,9 @@ class BatchSummary:
     raw_record_count: int
     valid_record_count: int
     invalid_record_count: int
-    # Files that were empty, corrupt or carried no record (lazy).
+    # Number of files that were empty, corrupt or carried no record.
+    unparsed_file_count: int = 0
+    # Those files with their parse outcome (lazy).
     unparsed_files: DataFrame | None = None
 
     def as_row(self) -> tuple[int, int, int]:
@@ -130,17 +132,26 @@ def run_batch(
     )
     date_literal(ingest_date)
     files = read_envelope_folder(spark, input_path)
-    batch = curate_files(files, ingest_date, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    # Each file is parsed once: the parsed files feed the guard, both writes
+    # and the report of unparseable files.
+    parsed = parse_envelopes(files, spec=spec).persist(StorageLevel.MEMORY_AND_DISK)
+    batch = curate_records(envelope_records(parsed, spec), ingest_date, spec).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     try:
         if batch.isEmpty():
             raise NoRecordsError(f"No records found in input: {input_path}")
         valid_n, invalid_n = write_batch(batch, output_path, invalid_path, spec, after_write)
+        unparsed_n = parsed.where(F.col("parse_status") != PARSE_OK).count()
     finally:
         batch.unpersist()
+        parsed.unpersist()
     unparsed = (
         parse_envelopes(files, spec=spec).drop("records").where(F.col("parse_status") != PARSE_OK)
     )
-    summary = BatchSummary(valid_n + invalid_n, valid_n, invalid_n, unparsed)
+    summary = BatchSummary(valid_n + invalid_n, valid_n, invalid_n, unparsed_n, unparsed)
+    if unparsed_n:
+        log.warning("batch %s: %d file(s) could not be parsed", input_path, unparsed_n)
     log.info("batch %s: %s", input_path, summary.as_row())
     return summary
 

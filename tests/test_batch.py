@@ -141,7 +141,7 @@ def test_wrong_shapes_and_numbers(spark, tmp_path):
     assert rows["7"].status is None and rows["7"].brand_name is None and rows["7"].route == "ORAL"
     assert rows["8"].brand_name is None
     bad_files = [r.file_path.rsplit("/", 1)[-1] for r in s.unparsed_files.collect()]
-    assert bad_files == ["t.json"]
+    assert bad_files == ["t.json"] and s.unparsed_file_count == 1
 
 
 def test_cheap_counts_equal_full_classification(spark, odd_dir):
@@ -151,3 +151,13 @@ def test_cheap_counts_equal_full_classification(spark, odd_dir):
     full = classify_labelled(cleaned_records(spark, odd_dir))
     assert run_summary(spark, odd_dir).collect() == summarize(full).collect()
     assert invalid_by_reason(spark, odd_dir).collect() == count_by_reason(full).collect()
+
+
+def test_batch_counts_match_classification_of_flattened_files(spark, odd_dir):
+    from lakesift.operators.quality import classify_labelled, summarize
+    from lakesift.plans.batch import run_recall_batch
+    from lakesift.plans.landing import flatten_payloads
+
+    counts = run_recall_batch(spark, odd_dir).collect()
+    payloads = spark.read.parquet(f"{odd_dir}/raw_payloads.parquet")
+    assert counts == summarize(classify_labelled(flatten_payloads(payloads))).collect()
