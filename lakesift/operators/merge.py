@@ -58,17 +58,24 @@ def merge_into_curated(
 
     ensure_checkpoint_dir(spark)
     parts = list(spec.partition_columns)
+    cols = spec.curated_columns
     target = read_curated(spark, table_path, spec)
-    removed, added = changed_rows(target, batch, spec)
+    keys = batch.select(*spec.key).distinct()
+    before = target.join(keys, list(spec.key), "left_semi").select(*cols)
+    # The winners of the touched keys, computed once and pinned: the change
+    # set and the new partition contents are both derived from them.
+    after = latest_versions(before.unionByName(batch.select(*cols)), spec).checkpoint(eager=True)
+    removed, added = before.exceptAll(after), after.exceptAll(before)
     changed = removed.select(*parts).unionByName(added.select(*parts)).distinct().collect()
     changed = [tuple(r) for r in changed]
     if not changed:
         return []
-    changed_df = spark.createDataFrame(changed, target.select(*parts).schema)
+    changed_df = F.broadcast(spark.createDataFrame(changed, target.select(*parts).schema))
+    untouched = target.join(keys, list(spec.key), "left_anti").select(*cols)
     new_content = (
-        merged_table(target, batch, spec)
-        .join(F.broadcast(changed_df), parts, "left_semi")
-        .select(*spec.curated_columns)
+        untouched.unionByName(after)
+        .join(changed_df, parts, "left_semi")
+        .select(*cols)
         .checkpoint(eager=True)
     )
     filled = {tuple(r) for r in new_content.select(*parts).distinct().collect()}
