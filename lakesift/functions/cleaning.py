@@ -95,16 +95,26 @@ def is_class_i(c) -> Column:
     return F.coalesce(class_label(c) == F.lit("class i"), F.lit(False))
 
 
+def nfc(c) -> Column:
+    """Unicode NFC composition in the JVM, through the ICU library that Spark ships with.
+
+    Null stays null (the normalizer is never called on it).
+    """
+    text = _col(c)
+    return F.when(
+        text.isNotNull(),
+        F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False)),
+    )
+
+
 def firm_key(c) -> Column:
     """Canonical firm key: NFC, lower-cased, white space runs collapsed, trimmed.
 
     White space is Unicode white space (tabs and no-break spaces included),
     so spellings that differ only in case, spacing or composition share one
-    key. Only NFC needs Python; it runs as an Arrow-batched pandas UDF.
+    key.
     """
-    from lakesift.functions.text import nfc
-
-    collapsed = F.regexp_replace(F.lower(nfc(_col(c))), r"(?U)\s+", " ")
+    collapsed = F.regexp_replace(F.lower(nfc(c)), r"(?U)\s+", " ")
     return trim_spaces(collapsed)
 
 

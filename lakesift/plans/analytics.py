@@ -2,9 +2,9 @@
 
 Patterns used throughout, for scale:
 
-* Firm-level results first aggregate per exact firm spelling; the firm key,
-  whose Unicode composition step runs in Python, is then computed once per
-  distinct spelling and joined back to the (much smaller) aggregates.
+* Firm-level results first aggregate per exact firm spelling; the firm key
+  (Unicode composition, case, spacing) is then computed once per distinct
+  spelling and joined back to the (much smaller) aggregates.
 * Order statistics (medians, windows of days) work on histograms of
   (group, value) counts, whose size is bounded by the calendar, so a group
   holding a large share of rows never has to sit in one task.

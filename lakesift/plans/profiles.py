@@ -177,8 +177,8 @@ def key_case_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def firm_name_variants_of(cleaned: DataFrame) -> DataFrame:
-    # Count rows per exact spelling first; the firm key (which needs Python
-    # for Unicode composition) is then computed once per distinct spelling.
+    # Count rows per exact spelling first; the firm key is then computed
+    # once per distinct spelling.
     names = (
         cleaned.where(F.col("recalling_firm").isNotNull())
         .groupBy("recalling_firm")

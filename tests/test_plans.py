@@ -19,6 +19,13 @@ def test_curate_and_classify_stay_in_the_jvm(spark, sf0001):
         assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_firm_analytics_stay_in_the_jvm(spark, sf0001):
+    from lakesift.plans import analytics, profiles
+
+    for df in (analytics.firm_recall_profile(spark, sf0001), profiles.firm_name_variants(spark, sf0001)):
+        assert "Python" not in _plan(df)
+
+
 def test_winner_is_limited_before_the_shuffle(spark, sf0001):
     plan = _plan(records.classify_records(spark, sf0001))
     assert "WindowGroupLimit" in plan
