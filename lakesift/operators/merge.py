@@ -37,13 +37,26 @@ def merged_table(target: DataFrame, batch: DataFrame, spec: FeedSpec = RECALL_FE
     return untouched.unionByName(latest_versions(contenders, spec))
 
 
-def changed_rows(target: DataFrame, batch: DataFrame, spec: FeedSpec = RECALL_FEED):
-    """(removed, added) rows of a merge, as multisets; untouched keys never appear."""
+def touched_versions(
+    target: DataFrame, batch: DataFrame, spec: FeedSpec = RECALL_FEED
+) -> tuple[DataFrame, DataFrame]:
+    """(before, after) rows of the keys ``batch`` touches; no other key can change.
+
+    ``before`` is every target row of a batch key, in any month; ``after`` is
+    the winner of each such key among those rows and the batch row. Both are
+    as large as the batch's keys, not the table, so the change set of a
+    merge costs a semi join on key rather than a comparison of whole tables.
+    """
     cols = spec.curated_columns
     keys = batch.select(*spec.key).distinct()
     before = target.join(keys, list(spec.key), "left_semi").select(*cols)
-    contenders = before.unionByName(batch.select(*cols))
-    after = latest_versions(contenders, spec)
+    after = latest_versions(before.unionByName(batch.select(*cols)), spec)
+    return before, after
+
+
+def changed_rows(target: DataFrame, batch: DataFrame, spec: FeedSpec = RECALL_FEED):
+    """(removed, added) rows of a merge, as multisets; untouched keys never appear."""
+    before, after = touched_versions(target, batch, spec)
     return before.exceptAll(after), after.exceptAll(before)
 
 
@@ -61,10 +74,10 @@ def merge_into_curated(
     cols = spec.curated_columns
     target = read_curated(spark, table_path, spec)
     keys = batch.select(*spec.key).distinct()
-    before = target.join(keys, list(spec.key), "left_semi").select(*cols)
+    before, after = touched_versions(target, batch, spec)
     # The winners of the touched keys, computed once and pinned: the change
     # set and the new partition contents are both derived from them.
-    after = latest_versions(before.unionByName(batch.select(*cols)), spec).checkpoint(eager=True)
+    after = after.checkpoint(eager=True)
     removed, added = before.exceptAll(after), after.exceptAll(before)
     changed = removed.select(*parts).unionByName(added.select(*parts)).distinct().collect()
     changed = [tuple(r) for r in changed]

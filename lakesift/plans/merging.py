@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakesift.operators.merge import change_log, merged_table
+from lakesift.operators.merge import change_log, touched_versions
 from lakesift.operators.quality import classify
 from lakesift.plans.records import cleaned_records
 from lakesift.sources.tables import curated_recalls
@@ -17,7 +17,10 @@ def batch_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def curated_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curated rows that merging the record batch would insert, delete or update."""
-    before = curated_recalls(spark, tables_dir)
-    after = merged_table(before, batch_winners(spark, tables_dir))
+    """Curated rows that merging the record batch would insert, delete or update.
+
+    Only rows of keys the batch touches are compared: every other row is the
+    same before and after the merge, so it can log no change.
+    """
+    before, after = touched_versions(curated_recalls(spark, tables_dir), batch_winners(spark, tables_dir))
     return change_log(before, after)

@@ -39,3 +39,14 @@ def test_merge_moves_key_and_clears_emptied_partition(spark, tmp_path):
     assert merge_into_curated(spark, batch, path) == []
     log = sorted(tuple(r) for r in change_log(target, lake.read_curated(spark, path)).collect())
     assert log == [("1", "D-1", 2024, 1, "deleted"), ("1", "D-1", 2024, 3, "inserted")]
+
+
+def test_change_log_of_touched_keys_equals_whole_table_comparison(spark, odd_dir):
+    from lakesift.plans.merging import batch_winners, curated_change_log
+    from lakesift.sources.tables import curated_recalls
+
+    before = curated_recalls(spark, odd_dir)
+    whole = change_log(before, merged_table(before, batch_winners(spark, odd_dir)))
+    touched = curated_change_log(spark, odd_dir)
+    assert sorted(touched.collect()) == sorted(whole.collect())
+    assert touched.count() > 0
