@@ -235,40 +235,90 @@ def labelled_with_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify_labelled(cleaned_records(spark, tables_dir, keep=("file_modified_at",)))
 
 
-def file_quality_of(labelled: DataFrame) -> DataFrame:
+def counts_with_winners(cleaned: DataFrame, group: Column, aggs: list[Column], spec=RECALL_FEED) -> DataFrame:
+    """Per group of validated rows: ``aggs``, rule-passing rows and key winners.
+
+    A group's superseded rows are its rule-passing rows (``passing_count``)
+    minus the key winners it holds (``valid_count``), so no superseded row
+    is materialised: one aggregation over the labelled rows (combined
+    map-side) and one over the winners (a partial per-key limit before its
+    shuffle), joined on the group. Both sides hold one row per group. The
+    group column is named ``group``.
+    """
+    from lakesift.operators.quality import latest_versions, validate
+
+    labelled = validate(cleaned, spec).withColumn("group", group)
+    e = F.col(ERROR)
+    per_group = labelled.groupBy("group").agg(*aggs, F.count_if(e.isNull()).alias("passing_count"))
+    winners = (
+        latest_versions(labelled.where(e.isNull()).drop(ERROR), spec)
+        .groupBy(F.col("group").alias("winner_group"))
+        .agg(F.count(F.lit(1)).alias("winner_count"))
+    )
+    return per_group.join(winners, F.col("group").eqNullSafe(F.col("winner_group")), "left").select(
+        *per_group.columns,
+        F.coalesce(F.col("winner_count"), F.lit(0).cast("bigint")).alias("valid_count"),
+    )
+
+
+def file_quality_of(cleaned: DataFrame, spec=RECALL_FEED) -> DataFrame:
+    """Per file: records, winners, each rule failure and superseded versions."""
     e = F.col(ERROR)
-    return labelled.groupBy("source_file").agg(
-        F.min("file_modified_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("record_count"),
-        F.count_if(e.isNull()).alias("valid_count"),
-        F.count_if(e == "missing_event_id").alias("missing_event_id_count"),
-        F.count_if(e == "missing_recall_number").alias("missing_recall_number_count"),
-        F.count_if(e == "invalid_report_date").alias("invalid_report_date_count"),
-        F.count_if(e == RECALL_FEED.duplicate_label).alias("duplicate_count"),
+    counts = counts_with_winners(
+        cleaned,
+        F.col("source_file"),
+        [
+            F.min("file_modified_at").alias("landed_at"),
+            F.count(F.lit(1)).alias("record_count"),
+            F.count_if(e == "missing_event_id").alias("missing_event_id_count"),
+            F.count_if(e == "missing_recall_number").alias("missing_recall_number_count"),
+            F.count_if(e == "invalid_report_date").alias("invalid_report_date_count"),
+        ],
+        spec,
+    )
+    return counts.select(
+        F.col("group").alias("source_file"),
+        "landed_at",
+        "record_count",
+        "valid_count",
+        "missing_event_id_count",
+        "missing_recall_number_count",
+        "invalid_report_date_count",
+        (F.col("passing_count") - F.col("valid_count")).alias("duplicate_count"),
     )
 
 
 def file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw file: records, valid rows and each rejection reason."""
-    return file_quality_of(labelled_with_landing(spark, tables_dir))
+    return file_quality_of(cleaned_records(spark, tables_dir, keep=("file_modified_at",)))
 
 
-def daily_ingest_quality_of(labelled: DataFrame) -> DataFrame:
+def daily_ingest_quality_of(cleaned: DataFrame, spec=RECALL_FEED) -> DataFrame:
+    """Per UTC landing day: files, records, rule failures, superseded versions, reject share."""
     e = F.col(ERROR)
-    per_day = labelled.groupBy(utc_date("file_modified_at").alias("landing_date")).agg(
-        F.count_distinct("source_file").alias("file_count"),
-        F.count(F.lit(1)).alias("record_count"),
-        F.count_if(e.isin(*RULE_LABELS)).alias("rejected_count"),
-        F.count_if(e == RECALL_FEED.duplicate_label).alias("duplicate_count"),
+    counts = counts_with_winners(
+        cleaned,
+        utc_date("file_modified_at"),
+        [
+            F.count_distinct("source_file").alias("file_count"),
+            F.count(F.lit(1)).alias("record_count"),
+            F.count_if(e.isin(*RULE_LABELS)).alias("rejected_count"),
+        ],
+        spec,
     )
-    return per_day.withColumn(
-        "reject_share", F.try_divide(F.col("rejected_count"), F.col("record_count")).cast("double")
+    return counts.select(
+        F.col("group").alias("landing_date"),
+        "file_count",
+        "record_count",
+        "rejected_count",
+        (F.col("passing_count") - F.col("valid_count")).alias("duplicate_count"),
+        F.try_divide(F.col("rejected_count"), F.col("record_count")).cast("double").alias("reject_share"),
     )
 
 
 def daily_ingest_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC landing day: files, records, rule failures, duplicates and reject share."""
-    return daily_ingest_quality_of(labelled_with_landing(spark, tables_dir))
+    return daily_ingest_quality_of(cleaned_records(spark, tables_dir, keep=("file_modified_at",)))
 
 
 def out_of_order_of(labelled: DataFrame) -> DataFrame:

@@ -153,6 +153,44 @@ def test_cheap_counts_equal_full_classification(spark, odd_dir):
     assert invalid_by_reason(spark, odd_dir).collect() == count_by_reason(full).collect()
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_file_and_day_quality_equal_counts_of_full_classification(spark, data_root, folder):
+    from lakesift.operators.quality import ERROR, classify_labelled
+    from lakesift.plans.profiles import file_quality_report
+    from lakesift.spec import RECALL_FEED
+    from lakesift.plans.records import cleaned_records
+
+    tables_dir = str(data_root / folder)
+    e = F.col(ERROR)
+    full = classify_labelled(cleaned_records(spark, tables_dir, keep=("file_modified_at",)))
+    expected = full.groupBy("source_file").agg(
+        F.min("file_modified_at"),
+        F.count(F.lit(1)),
+        F.count_if(e.isNull()),
+        F.count_if(e == "missing_event_id"),
+        F.count_if(e == "missing_recall_number"),
+        F.count_if(e == "invalid_report_date"),
+        F.count_if(e == RECALL_FEED.duplicate_label),
+    )
+    got = file_quality_report(spark, tables_dir)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    assert got.where(F.col("duplicate_count") > 0).count() > 0
+
+    from lakesift.functions.cleaning import utc_date
+    from lakesift.plans.profiles import RULE_LABELS, daily_ingest_quality
+
+    rejected = F.count_if(e.isin(*RULE_LABELS))
+    daily = full.groupBy(utc_date("file_modified_at")).agg(
+        F.count_distinct("source_file"),
+        F.count(F.lit(1)),
+        rejected,
+        F.count_if(e == RECALL_FEED.duplicate_label),
+        (rejected / F.count(F.lit(1))).cast("double"),
+    )
+    got = daily_ingest_quality(spark, tables_dir)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, daily.collect()))
+
+
 def test_batch_counts_match_classification_of_flattened_files(spark, odd_dir):
     from lakesift.operators.quality import classify_labelled, summarize
     from lakesift.plans.batch import run_recall_batch
