@@ -321,6 +321,53 @@ def daily_ingest_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_ingest_quality_of(cleaned_records(spark, tables_dir, keep=("file_modified_at",)))
 
 
+def quarantine_reason_trend_of(cleaned: DataFrame, spec=RECALL_FEED) -> DataFrame:
+    """Per UTC landing month and rejection reason: rows quarantined, share and monthly change.
+
+    Every reason appears for every month in which records landed, with zero
+    when none were rejected for it, so a reason that starts failing shows up
+    as a rise from zero. ``change_from_prior_month`` compares with the
+    calendar month before and is null when no records landed in it. The
+    window runs over the monthly aggregate, one row per month and reason.
+    """
+    from pyspark.sql import Window
+
+    e = F.col(ERROR)
+    month = F.trunc(utc_date("file_modified_at"), "month")
+    counts = counts_with_winners(
+        cleaned,
+        month,
+        [F.count(F.lit(1)).alias("record_count"), *[F.count_if(e == r).alias(r) for r in RULE_LABELS]],
+        spec,
+    ).withColumn(spec.duplicate_label, F.col("passing_count") - F.col("valid_count"))
+    reasons = [*RULE_LABELS, spec.duplicate_label]
+    per_reason = counts.select(
+        F.col("group").alias("landing_month"),
+        "record_count",
+        F.inline(
+            F.array(*[F.struct(F.lit(r).alias(ERROR), F.col(r).alias("quarantined_count")) for r in reasons])
+        ),
+    )
+    w = Window.partitionBy(ERROR).orderBy("landing_month")
+    prior_month = F.lag("landing_month").over(w)
+    prior_count = F.when(
+        F.add_months(prior_month, 1) == F.col("landing_month"), F.lag("quarantined_count").over(w)
+    )
+    return per_reason.select(
+        "landing_month",
+        ERROR,
+        "quarantined_count",
+        "record_count",
+        F.try_divide(F.col("quarantined_count"), F.col("record_count")).cast("double").alias("share"),
+        (F.col("quarantined_count") - prior_count).alias("change_from_prior_month"),
+    )
+
+
+def quarantine_reason_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly quarantine counts per reason by landing month, to spot feed regressions."""
+    return quarantine_reason_trend_of(cleaned_records(spark, tables_dir, keep=("file_modified_at",)))
+
+
 def out_of_order_of(labelled: DataFrame) -> DataFrame:
     e = F.col(ERROR)
     passing = labelled.where(e.isNull() | (e == RECALL_FEED.duplicate_label))

@@ -199,3 +199,30 @@ def test_batch_counts_match_classification_of_flattened_files(spark, odd_dir):
     counts = run_recall_batch(spark, odd_dir).collect()
     payloads = spark.read.parquet(f"{odd_dir}/raw_payloads.parquet")
     assert counts == summarize(classify_labelled(flatten_payloads(payloads))).collect()
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_reason_trend_equals_counts_of_full_classification(spark, data_root, folder):
+    from lakesift.functions.cleaning import utc_date
+    from lakesift.operators.quality import classify_labelled
+    from lakesift.plans.profiles import quarantine_reason_trend
+    from lakesift.plans.records import cleaned_records
+    from lakesift.spec import RECALL_FEED
+
+    tables_dir = str(data_root / folder)
+    full = classify_labelled(cleaned_records(spark, tables_dir, keep=("file_modified_at",)))
+    labelled = full.select(F.trunc(utc_date("file_modified_at"), "month").alias("m"), "validation_error")
+    months = {r.m: r.n for r in labelled.groupBy("m").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rejected = {(r.m, r.validation_error): r.n for r in labelled.where(F.col("validation_error").isNotNull())
+                .groupBy("m", "validation_error").agg(F.count(F.lit(1)).alias("n")).collect()}
+    reasons = [label for _, label in RECALL_FEED.rules] + [RECALL_FEED.duplicate_label]
+    expected = []
+    for m, n in months.items():
+        prior = (m.replace(year=m.year - 1, month=12) if m.month == 1 else m.replace(month=m.month - 1))
+        for reason in reasons:
+            q = rejected.get((m, reason), 0)
+            change = q - rejected.get((prior, reason), 0) if prior in months else None
+            expected.append((m, reason, q, n, q / n, change))
+    got = [tuple(r) for r in quarantine_reason_trend(spark, tables_dir).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+    assert sum(r[2] for r in got) == full.where(F.col("validation_error").isNotNull()).count()
