@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakesift.functions.cleaning import parse_iso_date, trim_spaces, utc_date
 from lakesift.operators.curate import curate_records
-from lakesift.sources.envelopes import envelope_records, file_outcomes, parse_envelopes
+from lakesift.sources.envelopes import envelope_records, field_shape_errors, file_outcomes, parse_envelopes
 from lakesift.sources.lake import work_folder
 from lakesift.sources.landing import audit_files, date_folder, land_payloads, relative_to
 from lakesift.sources.tables import landing_manifest, raw_payloads
@@ -54,6 +54,11 @@ def scan_json_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def flatten_field_shape_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per record field and JSON kind: values dropped for the wrong kind, so feed owners see what breaks."""
+    return field_shape_errors(parsed_payloads(spark, tables_dir))
+
+
 def flatten_payloads(payloads: DataFrame, ingest_date=DEFAULT_INGEST_DATE) -> DataFrame:
     """Cleaned, typed record rows of every parseable payload, with file lineage."""
     return curate_records(envelope_records(parse_envelopes(payloads)), ingest_date)

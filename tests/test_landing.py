@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 from collections import defaultdict
 
@@ -111,3 +112,98 @@ def test_flatten_payload_records_matches_python(spark, data_root, folder):
     expected = [r for p, _r, _d, _a, b in _payloads(tables_dir) for r in flatten_file(p, bytes(b), day)]
     actual = spark_rows(landing.flatten_payload_records(spark, tables_dir))
     assert_same_rows(actual, expected)
+
+
+def _kind_class(v) -> str:
+    if isinstance(v, bool):
+        return "BOOLEAN"
+    if isinstance(v, dict):
+        return "OBJECT"
+    if isinstance(v, list):
+        return "ARRAY"
+    if isinstance(v, str):
+        return "STRING"
+    return "NUMBER"
+
+
+def _model_field_errors(payloads) -> list[tuple]:
+    """Brute force: walk every parseable file's records in Python."""
+    from tests.payload_model import LIST_FIELDS, TEXT_FIELDS, parse_file
+
+    counts, files = defaultdict(int), defaultdict(set)
+
+    def add(field, value, path):
+        counts[(field, _kind_class(value))] += 1
+        files[(field, _kind_class(value))].add(path)
+
+    for path, body in payloads:
+        if parse_file(body)["parse_status"] != "ok":
+            continue
+        text = body[3:] if body.startswith(b"\xef\xbb\xbf") else body
+        for rec in json.loads(text.decode("utf-8"))["results"]:
+            if not isinstance(rec, dict):
+                continue
+            for f in TEXT_FIELDS:
+                v = rec.get(f)
+                if isinstance(v, (bool, dict, list)):
+                    add(f, v, path)
+            ids = rec.get("product_ids")
+            if ids is not None and not isinstance(ids, dict):
+                add("product_ids", ids, path)
+            elif isinstance(ids, dict):
+                for f in LIST_FIELDS:
+                    v = ids.get(f)
+                    if v is not None and not isinstance(v, list):
+                        add(f"product_ids.{f}", v, path)
+    return sorted((k[0], k[1], n, len(files[k])) for k, n in counts.items())
+
+
+def _spark_field_errors(df) -> list[tuple]:
+    numeric = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
+    merged = defaultdict(lambda: [0, 0])
+    for r in df.collect():
+        kind = "NUMBER" if r.found_kind in numeric else r.found_kind
+        merged[(r.field, kind)][0] += r.dropped_count
+        merged[(r.field, kind)][1] += r.file_count
+    return sorted((k[0], k[1], v[0], v[1]) for k, v in merged.items())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_field_shape_errors_match_python_walk(spark, data_root, folder):
+    tables_dir = str(data_root / folder)
+    payloads = [(path, bytes(body)) for path, _run, _day, _at, body in _payloads(tables_dir)]
+    expected = _model_field_errors(payloads)
+    assert _spark_field_errors(landing.flatten_field_shape_errors(spark, tables_dir)) == expected
+
+
+def test_field_shape_errors_of_every_wrong_kind(spark):
+    from lakesift.sources.envelopes import field_shape_errors, parse_envelopes
+
+    # Made-up envelope files: wrong kinds in text, date, list-struct and list
+    # fields, plus a corrupt file and a null element whose records must not count.
+    records = [
+        {"event_id": ["1"], "status": True, "report_date": {"d": 1}, "product_ids": "x"},
+        {"event_id": "2", "city": 7, "product_ids": {"brand_name": "A", "route": 3, "product_ndc": ["1"]}},
+        {"event_id": "3", "state": False, "product_ids": [1]},
+        None,
+    ]
+    files = [
+        ("a.json", json.dumps({"meta": {}, "results": records}).encode()),
+        ("b.json", json.dumps({"results": [{"status": [], "product_ids": {"route": {}}}]}).encode()),
+        ("c.json", b'{"results": [{"status": true}]'),
+    ]
+    df = spark.createDataFrame(files, "file_path string, body binary")
+    got = _spark_field_errors(field_shape_errors(parse_envelopes(df)))
+    assert got == _model_field_errors(files)
+    assert got == [
+        ("event_id", "ARRAY", 1, 1),
+        ("product_ids", "ARRAY", 1, 1),
+        ("product_ids", "STRING", 1, 1),
+        ("product_ids.brand_name", "STRING", 1, 1),
+        ("product_ids.route", "NUMBER", 1, 1),
+        ("product_ids.route", "OBJECT", 1, 1),
+        ("report_date", "OBJECT", 1, 1),
+        ("state", "BOOLEAN", 1, 1),
+        ("status", "ARRAY", 1, 1),
+        ("status", "BOOLEAN", 1, 1),
+    ]
