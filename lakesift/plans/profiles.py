@@ -20,7 +20,7 @@ from lakesift.functions.cleaning import (
     utc_date,
 )
 from lakesift.operators.quality import ERROR, oldest_first_order
-from lakesift.plans.records import classify_records, cleaned_records
+from lakesift.plans.records import cleaned_records
 from lakesift.sources.tables import recall_records
 from lakesift.spec import RECALL_FEED
 
@@ -224,17 +224,6 @@ def late_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_arrival_lag_of(cleaned_records(spark, tables_dir, keep=("file_modified_at",)))
 
 
-def labelled_with_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Classified records carrying their file's landing time.
-
-    The landing time is a property of the file, so it never changes which
-    version of a key wins.
-    """
-    from lakesift.operators.quality import classify_labelled
-
-    return classify_labelled(cleaned_records(spark, tables_dir, keep=("file_modified_at",)))
-
-
 def counts_with_winners(cleaned: DataFrame, group: Column, aggs: list[Column], spec=RECALL_FEED) -> DataFrame:
     """Per group of validated rows: ``aggs``, rule-passing rows and key winners.
 
@@ -368,25 +357,49 @@ def quarantine_reason_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine_reason_trend_of(cleaned_records(spark, tables_dir, keep=("file_modified_at",)))
 
 
-def out_of_order_of(labelled: DataFrame) -> DataFrame:
-    e = F.col(ERROR)
-    passing = labelled.where(e.isNull() | (e == RECALL_FEED.duplicate_label))
-    per_key = passing.groupBy("event_id", "recall_number").agg(
-        F.max_by("file_modified_at", e.isNull()).alias("winner_landed_at"),
+def passing_records(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
+    """Rule-passing cleaned rows: every version of every key, winners and superseded alike."""
+    from lakesift.operators.quality import validate
+
+    labelled = validate(cleaned_records(spark, tables_dir, keep=keep))
+    return labelled.where(F.col(ERROR).isNull()).drop(ERROR)
+
+
+def valid_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The valid rows: the winning version of each key, without building the quarantine."""
+    from lakesift.operators.quality import latest_versions
+
+    return latest_versions(passing_records(spark, tables_dir))
+
+
+def out_of_order_of(passing: DataFrame, spec=RECALL_FEED) -> DataFrame:
+    """Keys of two or more versions whose winner landed before the last-landed version.
+
+    Per key, the last landing time and version count combine map-side; the
+    winner's landing time comes from the partial per-key limit. Both sides
+    hold one row per key when they are joined.
+    """
+    from lakesift.operators.quality import latest_versions
+
+    key = list(spec.key)
+    per_key = passing.groupBy(*key).agg(
         F.max("file_modified_at").alias("last_landed_at"),
         F.count(F.lit(1)).alias("version_count"),
     )
-    return per_key.where(
-        (F.col("version_count") >= 2) & (F.col("winner_landed_at") < F.col("last_landed_at"))
+    winners = latest_versions(passing, spec).select(*key, F.col("file_modified_at").alias("winner_landed_at"))
+    return (
+        per_key.join(winners, key)
+        .where((F.col("version_count") >= 2) & (F.col("winner_landed_at") < F.col("last_landed_at")))
+        .select(*key, "winner_landed_at", "last_landed_at", "version_count")
     )
 
 
 def out_of_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys whose winning version landed before some superseded version."""
-    return out_of_order_of(labelled_with_landing(spark, tables_dir))
+    return out_of_order_of(passing_records(spark, tables_dir, keep=("file_modified_at",)))
 
 
-def status_transitions_of(labelled: DataFrame) -> DataFrame:
+def status_transitions_of(passing: DataFrame) -> DataFrame:
     """Status changes between consecutive versions of each key, oldest first.
 
     Exact copies sit next to each other in the total version order and never
@@ -397,8 +410,6 @@ def status_transitions_of(labelled: DataFrame) -> DataFrame:
     """
     from lakesift.operators.ordering import rank_within_key
 
-    e = F.col(ERROR)
-    passing = labelled.where(e.isNull() | (e == RECALL_FEED.duplicate_label)).drop(ERROR)
     cols = list(RECALL_FEED.curated_columns)
     versions = passing.select(*cols).distinct()
     ranked = rank_within_key(
@@ -413,11 +424,10 @@ def status_transitions_of(labelled: DataFrame) -> DataFrame:
 
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of status changes between consecutive versions of the same key."""
-    return status_transitions_of(classify_records(spark, tables_dir))
+    return status_transitions_of(passing_records(spark, tables_dir))
 
 
-def event_rollup_of(labelled: DataFrame) -> DataFrame:
-    valid = labelled.where(F.col(ERROR).isNull())
+def event_rollup_of(valid: DataFrame) -> DataFrame:
     return valid.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("recall_count"),
         F.count_distinct("recalling_firm").alias("firm_count"),
@@ -429,16 +439,16 @@ def event_rollup_of(labelled: DataFrame) -> DataFrame:
 
 def event_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per recall event: valid recalls, firms, report date span and classes."""
-    return event_rollup_of(classify_records(spark, tables_dir))
+    return event_rollup_of(valid_records(spark, tables_dir))
 
 
-def heavy_hitters_of(labelled: DataFrame, share: float = 0.01) -> DataFrame:
+def heavy_hitters_of(valid: DataFrame, share: float = 0.01) -> DataFrame:
     """Firms holding at least ``share`` of valid records.
 
     Counts are exact (a grouped count with map-side combine), which meets
     any estimate's bounds; the total is a scalar subquery, not a join.
     """
-    valid = labelled.where(F.col(ERROR).isNull() & F.col("recalling_firm").isNotNull())
+    valid = valid.where(F.col("recalling_firm").isNotNull())
     total = valid.agg(F.count(F.lit(1))).scalar()
     counts = valid.groupBy("recalling_firm").agg(F.count(F.lit(1)).cast("double").alias("est_count"))
     return counts.where(F.col("est_count") >= total * F.lit(share)).select(
@@ -448,4 +458,4 @@ def heavy_hitters_of(labelled: DataFrame, share: float = 0.01) -> DataFrame:
 
 def heavy_hitter_firms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Firms holding at least one percent of valid recall records."""
-    return heavy_hitters_of(classify_records(spark, tables_dir))
+    return heavy_hitters_of(valid_records(spark, tables_dir))

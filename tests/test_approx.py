@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
-from lakesift.plans import analytics, profiles
+from lakesift.plans import analytics, profiles, records
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
@@ -51,7 +51,7 @@ def test_approx_latency_percentiles_positions(spark, data_root):
 
 def test_heavy_hitter_firm_bounds(spark, data_root):
     tables_dir = str(data_root / "sf0.01")
-    labelled = profiles.classify_records(spark, tables_dir)
+    labelled = records.classify_records(spark, tables_dir)
     valid = [r[0] for r in labelled.where("validation_error IS NULL AND recalling_firm IS NOT NULL")
              .select("recalling_firm").collect()]
     n = len(valid)
