@@ -132,30 +132,25 @@ def change_log(before: DataFrame, after: DataFrame, spec: FeedSpec = RECALL_FEED
     """Rows a merge inserted, deleted or updated, by (key, year, month) identity.
 
     Two nulls count as equal when comparing rows; unchanged rows are absent.
+    Both sides are tagged and grouped on the whole row (grouping treats
+    nulls as equal), then on the identity: an identity is updated when it
+    has rows on both sides but no row common to both. Two aggregations,
+    each combined map-side, instead of distincts and a full outer join.
     """
     ident = [*spec.key, *spec.partition_columns]
     cols = spec.curated_columns
-    b = before.select(*cols).distinct()
-    a = after.select(*cols).distinct()
-    ba = b.select(*[F.col(c).alias(f"_b_{c}") for c in cols])
-    aa = a.select(*[F.col(c).alias(f"_a_{c}") for c in cols])
-    cond = None
-    for c in ident:
-        e = F.col(f"_b_{c}").eqNullSafe(F.col(f"_a_{c}"))
-        cond = e if cond is None else cond & e
-    joined = ba.join(aa, cond, "full_outer")
-    same = None
-    for c in cols:
-        e = F.col(f"_b_{c}").eqNullSafe(F.col(f"_a_{c}"))
-        same = e if same is None else same & e
-    in_before = F.col(f"_b_{spec.key[0]}").isNotNull()
-    in_after = F.col(f"_a_{spec.key[0]}").isNotNull()
+    tagged = before.select(*cols, F.lit(True).alias("_b"), F.lit(False).alias("_a")).unionByName(
+        after.select(*cols, F.lit(False).alias("_b"), F.lit(True).alias("_a"))
+    )
+    rows = tagged.groupBy(*cols).agg(F.bool_or("_b").alias("_in_b"), F.bool_or("_a").alias("_in_a"))
+    per_ident = rows.groupBy(*ident).agg(
+        F.bool_or("_in_b").alias("_any_b"),
+        F.bool_or("_in_a").alias("_any_a"),
+        F.bool_or(F.col("_in_b") & F.col("_in_a")).alias("_kept"),
+    )
     change = (
-        F.when(in_before & in_after & ~same, F.lit("updated"))
-        .when(in_after & ~in_before, F.lit("inserted"))
-        .when(in_before & ~in_after, F.lit("deleted"))
+        F.when(~F.col("_any_b"), F.lit("inserted"))
+        .when(~F.col("_any_a"), F.lit("deleted"))
+        .when(~F.col("_kept"), F.lit("updated"))
     )
-    return joined.select(
-        *[F.coalesce(F.col(f"_a_{c}"), F.col(f"_b_{c}")).alias(c) for c in ident],
-        change.alias("change"),
-    ).where(F.col("change").isNotNull())
+    return per_ident.select(*ident, change.alias("change")).where(F.col("change").isNotNull())

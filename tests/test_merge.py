@@ -112,3 +112,25 @@ def test_partition_report_equals_whole_table_differences(spark, data_root, folde
     got = sorted(tuple(r) for r in merge_partition_report(spark, tables_dir).collect())
     assert got == expected
     assert got
+
+
+def test_change_log_treats_nulls_as_equal(spark):
+    schema = RECALL_FEED.curated_schema()
+    before = spark.createDataFrame(
+        [_row("1", "D-1", "2024-01-05", status=None), _row("2", "D-2", "2024-02-05"), _row("3", "D-3", "2024-03-05")],
+        schema,
+    )
+    after = spark.createDataFrame(
+        [
+            _row("1", "D-1", "2024-01-05", status=None),
+            _row("2", "D-2", "2024-02-05", status=None),
+            _row("4", "D-4", "2024-04-05"),
+        ],
+        schema,
+    )
+    got = sorted(tuple(r) for r in change_log(before, after).collect())
+    assert got == [
+        ("2", "D-2", 2024, 2, "updated"),
+        ("3", "D-3", 2024, 3, "deleted"),
+        ("4", "D-4", 2024, 4, "inserted"),
+    ]
