@@ -310,6 +310,36 @@ def daily_ingest_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_ingest_quality_of(cleaned_records(spark, tables_dir, keep=("file_modified_at",)))
 
 
+def firm_reject_rates_of(cleaned: DataFrame, spec=RECALL_FEED) -> DataFrame:
+    """Per recalling firm (as cleaned; null is its own group): rejections by rule and share.
+
+    Superseded versions are counted apart from rule failures: they are not
+    feed errors. A firm holding a third of all rows is one row per map task
+    before each shuffle (map-side combine and the partial per-key limit).
+    """
+    e = F.col(ERROR)
+    counts = counts_with_winners(
+        cleaned,
+        F.col("recalling_firm"),
+        [F.count(F.lit(1)).alias("record_count"), *[F.count_if(e == r).alias(f"{r}_count") for r in RULE_LABELS]],
+        spec,
+    )
+    rejected = sum((F.col(f"{r}_count") for r in RULE_LABELS[1:]), F.col(f"{RULE_LABELS[0]}_count"))
+    return counts.select(
+        F.col("group").alias("recalling_firm"),
+        "record_count",
+        *[f"{r}_count" for r in RULE_LABELS],
+        rejected.alias("rejected_count"),
+        (F.col("passing_count") - F.col("valid_count")).alias("superseded_count"),
+        F.try_divide(rejected, F.col("record_count")).cast("double").alias("reject_share"),
+    )
+
+
+def firm_reject_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per recalling firm: records each rule rejected and the reject share, to route feed fixes."""
+    return firm_reject_rates_of(cleaned_records(spark, tables_dir))
+
+
 def quarantine_reason_trend_of(cleaned: DataFrame, spec=RECALL_FEED) -> DataFrame:
     """Per UTC landing month and rejection reason: rows quarantined, share and monthly change.
 

@@ -226,3 +226,26 @@ def test_reason_trend_equals_counts_of_full_classification(spark, data_root, fol
     got = [tuple(r) for r in quarantine_reason_trend(spark, tables_dir).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
     assert sum(r[2] for r in got) == full.where(F.col("validation_error").isNotNull()).count()
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_firm_reject_rates_equal_counts_of_full_classification(spark, data_root, folder):
+    from lakesift.operators.quality import ERROR, classify_labelled
+    from lakesift.plans.profiles import RULE_LABELS, firm_reject_rates
+    from lakesift.plans.records import cleaned_records
+    from lakesift.spec import RECALL_FEED
+
+    tables_dir = str(data_root / folder)
+    full = classify_labelled(cleaned_records(spark, tables_dir))
+    e = F.col(ERROR)
+    rejected = F.count_if(e.isin(*RULE_LABELS))
+    expected = full.groupBy("recalling_firm").agg(
+        F.count(F.lit(1)),
+        *[F.count_if(e == r) for r in RULE_LABELS],
+        rejected,
+        F.count_if(e == RECALL_FEED.duplicate_label),
+        (rejected / F.count(F.lit(1))).cast("double"),
+    )
+    got = firm_reject_rates(spark, tables_dir)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    assert got.where(F.col("recalling_firm").isNull()).count() == 1
