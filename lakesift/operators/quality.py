@@ -91,10 +91,59 @@ def classify(df: DataFrame, spec: FeedSpec = RECALL_FEED) -> tuple[DataFrame, Da
     return valid, failures.unionByName(superseded)
 
 
+# Copies of one row are expanded in arrays of at most this many, so a row
+# repeated a very large number of times never builds one huge array.
+COPY_CHUNK = 4096
+
+
 def classify_labelled(df: DataFrame, spec: FeedSpec = RECALL_FEED) -> DataFrame:
-    """Every input row once, with ``validation_error`` null for the valid ones."""
-    valid, quarantine = classify(df, spec)
-    return valid.withColumn(ERROR, F.lit(None).cast("string")).unionByName(quarantine)
+    """Every input row once, with ``validation_error`` null for the valid ones.
+
+    One pass over the input: rows collapse to distinct rows with their
+    multiplicity (map-side combine, hashed on the whole row, so neither a hot
+    key nor a large group of copies lands in one task); the winner of each
+    key is taken among the distinct rule-passing rows (partial per-key limit)
+    and flagged back by a whole-row join; each distinct row then expands to
+    its copies, a winner giving one valid row and its other copies as
+    superseded. Both uses of the collapsed rows share one shuffle.
+    """
+    cols = df.columns
+    counted = validate(df, spec).groupBy(*cols, ERROR).agg(F.count(F.lit(1)).alias("_n"))
+    passing = counted.where(F.col(ERROR).isNull()).select(*cols)
+    winners = latest_versions(passing, spec).select(
+        *[F.col(c).alias(f"_w_{c}") for c in cols], F.lit(True).alias("_winner")
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"_w_{c}")) for c in cols]
+    cond = same[0]
+    for e in same[1:]:
+        cond = cond & e
+    flagged = counted.join(winners, cond, "left").select(
+        *cols, ERROR, "_n", F.coalesce(F.col("_winner"), F.lit(False)).alias("_is_winner")
+    )
+    entry = "struct<label:string,copies:bigint>"
+    is_winner = F.col("_is_winner")
+    rest = F.col("_n") - F.when(is_winner, F.lit(1)).otherwise(F.lit(0))
+    rest_label = F.coalesce(F.col(ERROR), F.lit(spec.duplicate_label))
+    chunks = F.when(
+        rest > 0,
+        F.transform(
+            F.sequence(F.lit(0).cast("bigint"), F.floor((rest - 1) / COPY_CHUNK).cast("bigint")),
+            lambda i: F.struct(
+                rest_label.alias("label"),
+                F.least(F.lit(COPY_CHUNK).cast("bigint"), rest - i * COPY_CHUNK).alias("copies"),
+            ),
+        ),
+    ).otherwise(F.array().cast(f"array<{entry}>"))
+    valid_entry = F.when(
+        is_winner,
+        F.array(F.struct(F.lit(None).cast("string").alias("label"), F.lit(1).cast("bigint").alias("copies"))),
+    ).otherwise(F.array().cast(f"array<{entry}>"))
+    entries = flagged.select(*cols, F.explode(F.concat(valid_entry, chunks.cast(f"array<{entry}>"))).alias("_e"))
+    return entries.select(
+        *cols,
+        F.col("_e.label").alias(ERROR),
+        F.explode(F.array_repeat(F.lit(True), F.col("_e.copies").cast("int"))).alias("_copy"),
+    ).drop("_copy")
 
 
 def summarize(labelled: DataFrame) -> DataFrame:
