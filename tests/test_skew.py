@@ -48,15 +48,17 @@ def test_hot_key_classification(spark):
     assert plan.count("WindowGroupLimit") >= 2
 
 
-def test_many_copies_expand_to_every_row(spark):
-    from lakesift.operators.quality import COPY_CHUNK, classify
+def test_large_copy_groups_keep_every_row(spark):
+    from lakesift.operators.quality import classify
+
+    many = 4099
 
     winner = _row("E1", "R1", 30, 5, "f2", "Ongoing")
     older = _row("E1", "R1", 10, None, "f1", "Ongoing")
     no_key = _row(None, "R2", 3, None, "f1", "Ongoing")
     other = _row("E2", "R3", 4, None, "f3", None)
-    # Exact copies beyond one expansion chunk, of the winner, an older version and a failure.
-    rows = [winner] * (2 * COPY_CHUNK + 3) + [older] * (COPY_CHUNK + 1) + [no_key] * 5 + [other]
+    # Thousands of exact copies of the winner and of an older version, plus a failure.
+    rows = [winner] * (2 * many + 3) + [older] * (many + 1) + [no_key] * 5 + [other]
     df = spark.createDataFrame(rows, RECALL_FEED.curated_schema())
     got = Counter(tuple(r) for r in classify_labelled(df).collect())
     valid, quarantine = classify(df)
@@ -65,6 +67,6 @@ def test_many_copies_expand_to_every_row(spark):
     assert got == expected
     assert sum(got.values()) == len(rows)
     assert got[winner + (None,)] == 1
-    assert got[winner + (RECALL_FEED.duplicate_label,)] == 2 * COPY_CHUNK + 2
-    assert got[older + (RECALL_FEED.duplicate_label,)] == COPY_CHUNK + 1
+    assert got[winner + (RECALL_FEED.duplicate_label,)] == 2 * many + 2
+    assert got[older + (RECALL_FEED.duplicate_label,)] == many + 1
     assert got[other + (None,)] == 1
