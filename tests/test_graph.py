@@ -7,7 +7,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 
-from lakesift.operators.graph import connected_components
+from lakesift.operators.graph import connected_components, linked_components
 from lakesift.plans import analytics
 from tests.compare import assert_same_rows, spark_rows
 
@@ -53,6 +53,19 @@ def test_chain_needs_several_rounds(spark):
     assert_same_rows(spark_rows(connected_components(df)), _components(edges))
 
 
+def test_long_chain_and_hot_hub(spark):
+    # 1,000 nodes in a chain of hubs, and one hub that most nodes carry.
+    chain = [(i + d, f"c{i}") for i in range(1000) for d in (0, 1)]
+    crowd = [(5000 + i, "crowd") for i in range(3000)] + [(5000, "door"), (9000, "door")]
+    df = spark.createDataFrame(chain + crowd, "node long, hub string")
+    assert_same_rows(spark_rows(connected_components(df)), _components(chain + crowd))
+
+
+def test_links_with_self_and_null_ends(spark):
+    links = spark.createDataFrame([(3, 3), (2, 1), (None, 7), (1, 2)], "left int, right int")
+    assert sorted(map(tuple, linked_components(links).collect())) == [(1, 1), (2, 1), (3, 3)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_linked_recall_events(spark, data_root, folder):
     tables_dir = str(data_root / folder)
