@@ -17,12 +17,14 @@ partition. Only the last sequence of a task can be left with much padding.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +39,11 @@ MAX_SEGMENTS = 64
 #: Waiting tokens a task packs at a time.
 WINDOW_TOKENS = 1 << 20
 #: Words whose ids a task remembers, and their greatest length.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 KNOWN_LENGTH = 48
+#: A word of ASCII letters and the marks after it, which the vocabulary's split rule always parts.
+#: Apostrophes are left out, since that rule joins some to the letters that follow.
+MARKED_WORD = re.compile(r"([A-Za-z]+)[!-&(-/:-@\[-`{-~]*$")
 
 RESULT = (
     "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
@@ -59,17 +64,28 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = [w for w in set().union(*split) if w not in self]
-        rare: dict[str, bytes] = {}
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            ids = np.array(encoding.ids, "<u4").tobytes()
-            (self if len(word) <= KNOWN_LENGTH else rare)[word] = ids
-        if rare:
-            out = [b"".join([self[w] if w in self else rare[w] for w in words]) for words in split]
-        else:
-            out = [b"".join(map(self.__getitem__, words)) for words in split]
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; null texts have none."""
+        spaced = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        split = pc.split_pattern(spaced, " ")
+        words = split.flatten().dictionary_encode()
+        found = pa.array(self._known(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(words.indices)
+        # The ids of all words now lie in a row; a text's begin where its first word's do.
+        at = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1)[split.offsets.to_numpy()]
+        data = memoryview(found.buffers()[2] or b"")
+        return [bytes(data[i:j]) for i, j in zip(at[:-1], at[1:], strict=True)]
+
+    def _known(self, words: list[str]) -> list[bytes]:
+        new = [w for w in words if w not in self]
+        heads = [m[1].lower() if (m := MARKED_WORD.match(w)) else w for w in new]
+        tails = [w[len(h) :] for w, h in zip(new, heads, strict=True)]
+        base = [w for w in {*heads, *tails} if w not in self]
+        encodings = self.tokenizer.encode_batch_fast(base, add_special_tokens=False)
+        self.update(zip(base, [np.array(e.ids, "<u4").tobytes() for e in encodings], strict=True))
+        self.update(zip(new, [self[h] + self[t] for h, t in zip(heads, tails, strict=True)], strict=True))
+        out = [self[w] for w in words]
+        for word in [w for w in {*new, *base} if len(w) > KNOWN_LENGTH]:
+            del self[word]
         if len(self) > KNOWN_WORDS:
             self.clear()
         return out
@@ -197,10 +213,10 @@ def pack_examples(
         key_type = pa.int64()
         for batch in batches:
             key_type = batch.column(0).type
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                prompts = word_ids.encode(part.column(2).to_pylist()) if prompt_col else [b""] * part.num_rows
-                texts = word_ids.encode(part.column(1).to_pylist())
+            for start in range(0, batch.num_rows, 1024):
+                part = batch.slice(start, 1024)
+                prompts = word_ids.encode(part.column(2)) if prompt_col else [b""] * part.num_rows
+                texts = word_ids.encode(part.column(1))
                 for key, prompt, text in zip(part.column(0).to_pylist(), prompts, texts, strict=True):
                     keys.append(key)
                     ids.append(prompt + text + end)
