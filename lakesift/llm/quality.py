@@ -31,7 +31,7 @@ ROUNDS = 2
 SURE = 0.97
 #: One labelled row in so many is kept for the calibration.
 HELD_OUT = 4
-PARTS = 6
+PARTS = 4
 METADATA = ("lang", "source", "_size")
 VIEWS = {"_words": "p_text", "_meta": "p_meta"}
 

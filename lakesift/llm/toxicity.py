@@ -5,8 +5,8 @@ model sees the words of the text and the probabilities of the categories
 before it, so that related categories help each other. In training, those
 probabilities are out-of-fold: a row's come from a model that was fitted
 without the row, so later models learn from inputs as uncertain as the ones
-they will meet. The threshold of the last category is chosen on its own
-out-of-fold probabilities.
+they will meet. A document is rejected when the last category is more likely than
+not.
 
 Models are fitted on a bounded sample of the labelled rows, of which only
 ids and labels are broadcast. Scoring is one pass over all documents
@@ -16,6 +16,7 @@ without a shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
@@ -27,20 +28,20 @@ from lakesift.llm.tables import read_table, stored
 
 #: Most labelled rows a chain is fitted on.
 TRAINING_ROWS = 6_000
-FOLDS = 3
-#: Tasks that share the training rows.
-PARTS = 6
+FOLDS = 2
+#: Tasks that share the training rows; up to four, Spark sums their gradients in a single stage.
+PARTS = 4
+THRESHOLD = 0.5
 #: The chain over the label table: unreadable text is told first, since abuse is rare in it.
 DOCUMENT_CATEGORIES = ("low_quality", "toxic")
 
 
 @dataclass
 class Chain:
-    """A fitted chain: categories with their models, and the last one's threshold."""
+    """A fitted chain: categories in order, with their models."""
 
     words: CountVectorizerModel
     models: list[tuple[str, LogisticRegressionModel | float]]
-    threshold: float
 
     def score(self, rows: DataFrame, text_col: str) -> DataFrame:
         """``rows`` with a column ``p_<category>`` for each category and the boolean ``rejected``."""
@@ -48,7 +49,7 @@ class Chain:
         for i, (name, model) in enumerate(self.models):
             out = with_probability(_features(out, [n for n, _ in self.models[:i]]), model, "_features", f"p_{name}")
             out = out.drop("_features")
-        return out.drop("_words").withColumn("rejected", F.col(f"p_{self.models[-1][0]}") >= self.threshold)
+        return out.drop("_words").withColumn("rejected", F.col(f"p_{self.models[-1][0]}") >= THRESHOLD)
 
 
 def _features(rows: DataFrame, earlier: list[str]) -> DataFrame:
@@ -70,32 +71,14 @@ def fit_chain(labelled: DataFrame, id_col: str, text_col: str, categories: tuple
     for i, name in enumerate(categories):
         ready = _features(rows, list(categories[:i]))
         models.append((name, fit_logistic(ready, "_features", name)))
-        parts = [
-            with_probability(ready.where(F.col("_fold") == k), fit_logistic(ready.where(F.col("_fold") != k), "_features", name), "_features", f"p_{name}")
-            for k in range(folds)
-        ]
-        together = parts[0]
-        for part in parts[1:]:
-            together = together.unionByName(part)
-        rows = stored(together.drop("_features"), "out-of-fold")
-    return Chain(words, models, _best_threshold(rows, f"p_{categories[-1]}", categories[-1]))
-
-
-def _best_threshold(rows: DataFrame, probability: str, label: str) -> float:
-    """The threshold in steps of 0.01 with the best F1 score; the middle one of several."""
-    steps = rows.where(F.col(label).isNotNull()).groupBy(F.floor(F.col(probability) * 100).alias("step")).agg(
-        F.sum(label).alias("right"), F.count(F.lit(1)).alias("n")
-    )
-    counts = {r["step"]: (r["right"], r["n"]) for r in steps.collect()}
-    wanted = sum(right for right, _ in counts.values())
-    if not wanted:
-        return 1.01
-    scores = {}
-    for at in range(5, 96):
-        right, n = (sum(c[i] for step, c in counts.items() if step >= at) for i in (0, 1))
-        scores[at] = 2 * right / (wanted + n)
-    best = [at for at, score in scores.items() if score == max(scores.values())]
-    return best[len(best) // 2] / 100
+        if name == categories[-1]:
+            break
+        parts = []
+        for k in range(folds):
+            others = fit_logistic(ready.where(F.col("_fold") != k), "_features", name)
+            parts.append(with_probability(ready.where(F.col("_fold") == k), others, "_features", f"p_{name}"))
+        rows = stored(reduce(DataFrame.unionByName, parts).drop("_features"), "out-of-fold")
+    return Chain(words, models)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
