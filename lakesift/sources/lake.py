@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +96,10 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 
+def _table_name(kind: str, path: str) -> str:
+    return f"{kind}_files_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+
+
 def publish_views(
     spark: SparkSession,
     curated_path: str,
@@ -112,8 +117,10 @@ def publish_views(
     names.
     """
     ns = f"`{namespace}`"
-    curated_table = f"{ns}.`curated_files`"
-    quarantine_table = f"{ns}.`quarantine_files`"
+    # Tables are named for their folders: a frame looks its table up again when it
+    # is read, and must not find the folder of a view published since.
+    curated_table = f"{ns}.`{_table_name('curated', curated_path)}`"
+    quarantine_table = f"{ns}.`{_table_name('quarantine', quarantine_path)}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
     for table in (curated_table, quarantine_table):
         spark.sql(f"DROP TABLE IF EXISTS {table}")

@@ -40,6 +40,8 @@ class FeedSpec:
     # Values that mean "no value" after trimming; compared case-sensitively.
     null_sentinels: tuple[str, ...] = ("", "N/A", "null", "NULL")
     list_separator: str = "|"
+    # Text fields of the feed that the curated output leaves out.
+    unused_text_fields: tuple[str, ...] = ()
     compact_date_format: str = "yyyyMMdd"
     # Widths the published SQL views declare, in characters.
     view_widths: dict = field(default_factory=dict)
@@ -118,6 +120,7 @@ RECALL_FEED = FeedSpec(
         "center_classification_date",
         "termination_date",
     ),
+    unused_text_fields=("voluntary_mandated", "product_quantity", "code_info"),
     list_struct="product_ids",
     list_fields=("brand_name", "generic_name", "manufacturer_name", "product_ndc", "route"),
     dropped_fields=("voluntary_mandated", "product_quantity", "code_info"),

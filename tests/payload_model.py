@@ -9,6 +9,7 @@ TEXT_FIELDS = (
     "city", "state", "country", "distribution_pattern", "reason_for_recall", "product_description",
     "report_date", "recall_initiation_date", "center_classification_date", "termination_date",
 )
+UNUSED_FIELDS = ("voluntary_mandated", "product_quantity", "code_info")
 LIST_FIELDS = ("brand_name", "generic_name", "manufacturer_name", "product_ndc", "route")
 
 
@@ -19,7 +20,7 @@ def _text_ok(v) -> bool:
 def _shape_error(rec) -> bool:
     if not isinstance(rec, dict):
         return False
-    if any(not _text_ok(rec.get(f)) for f in TEXT_FIELDS):
+    if any(not _text_ok(rec.get(f)) for f in (*TEXT_FIELDS, *UNUSED_FIELDS)):
         return True
     ids = rec.get("product_ids")
     if ids is None:
