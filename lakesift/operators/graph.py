@@ -16,9 +16,9 @@ smallest lower neighbour of each node:
 
 The number of rounds therefore grows with the logarithm of the longest
 chain. ``least`` is a grouped minimum with map-side combine. It is
-checkpointed before it is joined back: both sides of that join then come
+written before it is joined back: both sides of that join then come
 from plain exchanges, and adaptive execution can split the partition of a
-node that most links point to. Checkpoints go to the session's shared
+node that most links point to. Files go to the session's shared
 folder, so a lost executor only costs the current step.
 """
 
@@ -27,11 +27,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesift.sources.lake import ensure_checkpoint_dir
+from lakesift.sources.lake import ensure_checkpoint_dir, work_folder
+
+
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    Unlike a checkpoint, files have a known size. A checkpoint keeps the
+    estimate of the joins before it, which grows with every round until
+    planning takes longer than the work.
+    """
+    path = work_folder(df.sparkSession, "components")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _least(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("high").alias("_node")).agg(F.min("low").alias("_least")).checkpoint()
+    return _written(links.groupBy(F.col("high").alias("_node")).agg(F.min("low").alias("_least")))
 
 
 def _remove_forks(links: DataFrame) -> DataFrame:
@@ -40,12 +52,12 @@ def _remove_forks(links: DataFrame) -> DataFrame:
         F.struct(F.col("high").alias("high"), F.col("_least").alias("low")),
         F.struct(F.col("low").alias("high"), F.col("_least").alias("low")),
     )
-    return joined.select(F.inline(ends)).where("high <> low").distinct().checkpoint()
+    return _written(joined.select(F.inline(ends)).where("high <> low").distinct())
 
 
 def _shorten_chains(links: DataFrame) -> DataFrame:
     joined = links.join(_least(links), F.col("low") == F.col("_node"), "left")
-    return joined.select("high", F.coalesce("_least", "low").alias("low")).distinct().checkpoint()
+    return _written(joined.select("high", F.coalesce("_least", "low").alias("low")).distinct())
 
 
 def _state(links: DataFrame) -> tuple:
