@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from lakesift.sources.lake import ensure_checkpoint_dir, work_folder
 
 
-def _written(df: DataFrame) -> DataFrame:
+def written(df: DataFrame) -> DataFrame:
     """``df`` written to the shared folder and read back.
 
     Unlike a checkpoint, files have a known size. A checkpoint keeps the
@@ -43,7 +43,7 @@ def _written(df: DataFrame) -> DataFrame:
 
 
 def _least(links: DataFrame) -> DataFrame:
-    return _written(links.groupBy(F.col("high").alias("_node")).agg(F.min("low").alias("_least")))
+    return written(links.groupBy(F.col("high").alias("_node")).agg(F.min("low").alias("_least")))
 
 
 def _remove_forks(links: DataFrame) -> DataFrame:
@@ -52,12 +52,12 @@ def _remove_forks(links: DataFrame) -> DataFrame:
         F.struct(F.col("high").alias("high"), F.col("_least").alias("low")),
         F.struct(F.col("low").alias("high"), F.col("_least").alias("low")),
     )
-    return _written(joined.select(F.inline(ends)).where("high <> low").distinct())
+    return written(joined.select(F.inline(ends)).where("high <> low").distinct())
 
 
 def _shorten_chains(links: DataFrame) -> DataFrame:
     joined = links.join(_least(links), F.col("low") == F.col("_node"), "left")
-    return _written(joined.select("high", F.coalesce("_least", "low").alias("low")).distinct())
+    return written(joined.select("high", F.coalesce("_least", "low").alias("low")).distinct())
 
 
 def _state(links: DataFrame) -> tuple:

@@ -1,13 +1,15 @@
-"""Near-duplicate texts: MinHash signatures, banding, and clusters.
-
-Each text becomes a set of word shingles; ``num_hashes`` MinHash values are
-taken with seeded ``xxhash64`` in generated code (no Python).
-The signature is cut into bands; two texts whose band hashes agree in any
-band are near copies with high probability (for Jaccard similarity s, the
-chance is ``1 - (1 - s**rows)**bands``). Rather than pairing texts within
-a band bucket, texts are linked to their band buckets as hubs and grouped
-by connected components, so a bucket shared by many texts costs no more
-than a grouped minimum.
+"""Near-duplicate texts: MinHash signatures, banding, verification, and clusters.
+
+Texts that consist of the same words are handled as one. Each becomes a set
+of word shingles; ``num_hashes`` MinHash values are taken with seeded
+``xxhash64`` in generated code (no Python). The signature is cut into bands;
+two texts whose band hashes agree in any band are candidates (for Jaccard
+similarity s, the chance is ``1 - (1 - s**rows)**bands``).
+
+Candidates are verified without pairing all texts of a band bucket. Each
+bucket's smallest text leads it, and the others are compared with that
+leader alone. Those that are not similar enough go on to a next round with a
+leader of their own, until every text has led its bucket or found a leader.
 """
 
 from __future__ import annotations
@@ -15,41 +17,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesift.operators.graph import connected_components
+from lakesift.operators.graph import connected_components, written
+
+#: Least Jaccard similarity of two texts' shingle sets.
+SIMILARITY = 0.8
+
+
+def plain_words(text: Column) -> Column:
+    """A text's lower-cased words, separated by single spaces; null if there are none."""
+    words = F.trim(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")))
+    return F.when(words != "", words)
 
 
 def word_shingles(text: Column, size: int = 3) -> Column:
     """Lower-cased word n-grams of a text; short texts give one shingle of all their words."""
-    words = F.filter(
-        F.split(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), " "), lambda w: w != ""
-    )
-    n = F.size(words)
-    grams = F.transform(
-        F.sequence(F.lit(1), F.greatest(n - size + 1, F.lit(1))),
+    words = F.split(plain_words(text), " ")
+    return F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1))),
         lambda i: F.array_join(F.slice(words, i, size), " "),
     )
-    return F.when(n > 0, grams)
 
 
 def band_edges(
-    rows: DataFrame,
-    id_col: str,
-    text_col: str,
-    num_hashes: int = 32,
-    rows_per_band: int = 4,
-    shingle_words: int = 3,
+    shingled: DataFrame, id_col: str, shingles_col: str, num_hashes: int = 32, rows_per_band: int = 4
 ) -> DataFrame:
     """(node, hub) pairs: each text id linked to the keys of its signature's bands.
 
-    Shingles are exploded once and hashed in generated code; the signature
-    is a grouped minimum per id of ``num_hashes`` seeded re-hashes, which
-    Spark combines map-side, since a text's shingles sit in one partition.
+    ``shingles_col`` holds hashed shingles. The signature is a grouped
+    minimum per id of ``num_hashes`` seeded re-hashes, which Spark combines
+    map-side, since a text's shingles sit in one partition.
     """
-    shingles = rows.select(
-        F.col(id_col).alias("node"),
-        F.explode(F.array_distinct(word_shingles(F.col(text_col), shingle_words))).alias("_s"),
-    )
-    hashed = shingles.select("node", F.xxhash64("_s").alias("_h"))
+    hashed = shingled.select(F.col(id_col).alias("node"), F.explode(shingles_col).alias("_h"))
     sig = hashed.groupBy("node").agg(
         *[F.min(F.xxhash64("_h", F.lit(i))).alias(f"_m{i}") for i in range(num_hashes)]
     )
@@ -64,9 +62,52 @@ def band_edges(
     return sig.select("node", F.explode(F.array(*bands)).alias("hub"))
 
 
-def near_duplicate_clusters(rows: DataFrame, id_col: str, text_col: str, **minhash) -> DataFrame:
-    """(id, cluster, cluster_size) for texts linked to at least one other id."""
-    comps = connected_components(band_edges(rows, id_col, text_col, **minhash))
-    return comps.where(F.col("component_size") > 1).select(
+def verified_links(bands: DataFrame, shingled: DataFrame, similarity: float) -> DataFrame:
+    """(node, leader) for texts that share a band and are at least ``similarity`` alike.
+
+    ``shingled`` has ``node`` and its distinct ``shingles``.
+    """
+    leading = shingled.select(F.col("node").alias("leader"), F.col("shingles").alias("_theirs"))
+    both = F.size(F.array_intersect("shingles", "_theirs"))
+    alike = both / (F.size("shingles") + F.size("_theirs") - both) >= similarity
+    links, waiting = [], bands
+    while not links or not waiting.isEmpty():
+        leaders = written(waiting.groupBy("hub").agg(F.min("node").alias("leader")))
+        met = waiting.join(leaders, "hub").where("node <> leader")
+        pairs = met.select("node", "leader").distinct()
+        judged = written(
+            pairs.join(shingled, "node").join(leading, "leader").select("node", "leader", alike.alias("alike"))
+        )
+        links.append(judged.where("alike").select("node", "leader"))
+        waiting = written(met.join(judged.where("NOT alike"), ["node", "leader"]).select("node", "hub"))
+    found = links[0]
+    for more in links[1:]:
+        found = found.unionByName(more)
+    return found
+
+
+def near_duplicate_clusters(
+    rows: DataFrame,
+    id_col: str,
+    text_col: str,
+    similarity: float = SIMILARITY,
+    shingle_words: int = 3,
+    **minhash,
+) -> DataFrame:
+    """(id, cluster, cluster_size) for texts linked to at least one other id.
+
+    Texts without words, and rows without an id, are in no cluster.
+    """
+    text = F.col(text_col)
+    own = rows.select(F.col(id_col).alias("id"), F.sha2(plain_words(text), 256).alias("key"), text.alias("text"))
+    own = own.where("id IS NOT NULL AND key IS NOT NULL")
+    texts = own.groupBy("key").agg(F.min("id").alias("id"), F.first("text").alias("text"))
+    hashed = F.transform(word_shingles(F.col("text"), shingle_words), lambda s: F.xxhash64(s))
+    texts = written(texts.select(F.col("key").alias("node"), "id", F.array_distinct(hashed).alias("shingles")))
+    shingled = texts.select("node", "shingles")
+    links = verified_links(written(band_edges(shingled, "node", "shingles", **minhash)), shingled, similarity)
+    # Every id hangs on its own text; one id of each text also hangs on the texts it is linked to.
+    edges = own.select("id", "key").union(texts.join(links, "node").select("id", "leader")).toDF("node", "hub")
+    return connected_components(edges).where(F.col("component_size") > 1).select(
         F.col("node").alias(id_col), F.col("component").alias("cluster"), F.col("component_size").alias("cluster_size")
     )

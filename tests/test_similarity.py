@@ -30,6 +30,15 @@ def test_near_copies_cluster_and_unrelated_do_not(spark):
     assert "d" not in out and "e" not in out and "f" not in out
 
 
+def test_texts_that_share_few_shingles_are_no_copies(spark):
+    half = " ".join(BASE.split()[:22])
+    rows = [("a", BASE), ("b", half + " while the carton lists another strength than the label of the bottle inside it"), ("c", BASE)]
+    df = spark.createDataFrame(rows, "id string, text string")
+    # One hash per band makes every text that shares a few shingles a candidate.
+    out = near_duplicate_clusters(df, "id", "text", num_hashes=64, rows_per_band=1).collect()
+    assert sorted((r.id, r.cluster, r.cluster_size) for r in out) == [("a", "a", 2), ("c", "a", 2)]
+
+
 def test_exact_copies_across_keys_are_clustered(spark, data_root):
     tables_dir = str(data_root / "sf0.01")
     shared = duckdb.sql(
