@@ -29,8 +29,3 @@ def filter_not_null(df: DataFrame, column: str) -> DataFrame:
 def top_k_groups(counts: DataFrame, key: str, k: int, count_col: str = "recall_count") -> DataFrame:
     """The k largest groups, ties broken by key ascending."""
     return counts.orderBy(F.col(count_col).desc(), F.col(key).asc_nulls_last()).limit(k)
-
-
-def top_k_rows(df: DataFrame, order, k: int) -> DataFrame:
-    """The first k rows in the given order."""
-    return df.orderBy(*[_c(o) for o in order]).limit(k)

@@ -32,13 +32,6 @@ def curated_projection(spec: FeedSpec, ingest_date, source_col="source_file") ->
     return cols
 
 
-def with_partition_columns(df: DataFrame, spec: FeedSpec = RECALL_FEED) -> DataFrame:
-    """Add year and month of the partition date; null stays null."""
-    year_col, month_col = spec.partition_columns
-    d = F.col(spec.partition_date)
-    return df.withColumn(year_col, F.year(d)).withColumn(month_col, F.month(d))
-
-
 def curate_records(
     raw: DataFrame,
     ingest_date,

@@ -83,14 +83,10 @@ def merge_into_curated(
     changed = [tuple(r) for r in changed]
     if not changed:
         return []
-    changed_df = F.broadcast(spark.createDataFrame(changed, target.select(*parts).schema))
-    untouched = target.join(keys, list(spec.key), "left_anti").select(*cols)
-    new_content = (
-        untouched.unionByName(after)
-        .join(changed_df, parts, "left_semi")
-        .select(*cols)
-        .checkpoint(eager=True)
-    )
+    # A filter on folder columns alone, so other months' files are not read.
+    in_changed = F.struct(*parts).isin([F.struct(*[F.lit(v).alias(c) for c, v in zip(parts, month)]) for month in changed])
+    untouched = target.where(in_changed).join(keys, list(spec.key), "left_anti").select(*cols)
+    new_content = untouched.unionByName(after.where(in_changed)).checkpoint(eager=True)
     filled = {tuple(r) for r in new_content.select(*parts).distinct().collect()}
     write_curated(new_content, table_path, spec)
     emptied = [p for p in changed if p not in filled]

@@ -74,15 +74,10 @@ class BatchSummary:
 
 
 def check_arguments(**arguments) -> None:
-    """Fail naming every missing or blank argument at once."""
-    missing = [name for name, value in arguments.items() if value is None or not str(value).strip()]
-    if missing:
-        raise ValueError(f"Missing required arguments: {', '.join(missing)}")
-
-
-def curate_files(files: DataFrame, ingest_date, spec: FeedSpec = RECALL_FEED) -> DataFrame:
-    """Cleaned record rows of a set of envelope files (path, body)."""
-    return curate_records(envelope_records(parse_envelopes(files, spec=spec), spec), ingest_date, spec)
+    """Refuse to start without a value for each argument, listing all that lack one."""
+    blank = {name for name, value in arguments.items() if not str(value or "").strip()}
+    if blank:
+        raise ValueError("a batch run needs " + " and ".join(sorted(blank)))
 
 
 def write_batch(
@@ -140,7 +135,7 @@ def run_batch(
     )
     try:
         if batch.isEmpty():
-            raise NoRecordsError(f"No records found in input: {input_path}")
+            raise NoRecordsError(f"{input_path} holds no record; both tables stay as they are")
         valid_n, invalid_n = write_batch(batch, output_path, invalid_path, spec, after_write)
         unparsed_n = parsed.where(F.col("parse_status") != PARSE_OK).count()
     finally:

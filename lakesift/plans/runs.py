@@ -15,6 +15,7 @@ from lakesift.plans.batch import NoRecordsError, run_batch, run_landed_batch, wr
 from lakesift.sources.envelopes import envelope_records, parse_envelopes
 from lakesift.sources.lake import (
     ensure_checkpoint_dir,
+    partition_files,
     publish_views,
     read_curated,
     work_folder,
@@ -113,6 +114,13 @@ def replay_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rebuild_curated(spark, recall_records(spark, tables_dir), work_folder(spark, "replay"))
 
 
+def curated_partition_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, files and bytes per year-month folder once all raw records are in the curated table."""
+    folder = work_folder(spark, "replay")
+    rebuild_curated(spark, recall_records(spark, tables_dir), folder)
+    return partition_files(spark, f"{folder}/curated")
+
+
 # -- the run schedule --------------------------------------------------------
 
 SCHEDULE_SCHEMA = T.StructType(
@@ -244,46 +252,6 @@ def run_schedule(
     return run_counts(runs, labelled)
 
 
-def run_schedule_in_order(
-    spark: SparkSession,
-    manifest: DataFrame,
-    payloads: DataFrame,
-    folder: str,
-    spec: FeedSpec = RECALL_FEED,
-) -> DataFrame:
-    """The same schedule run literally: one transform job per usable run, in order.
-
-    Kept as the plain statement of the schedule's meaning; the number of
-    runs, not the data, sets its driver-side loop.
-    """
-    runs = (
-        _run_files(manifest, payloads)
-        .select("run_id", "triggered_at", "ingest_date", "expected_path", "is_usable",
-                run_date(manifest).alias("_run_date"))
-        .orderBy("triggered_at", "run_id")
-        .collect()
-    )
-    rows = []
-    for r in runs:
-        if not r["is_usable"]:
-            rows.append((r["run_id"], False, None, None, None))
-            continue
-        one = payloads.where(F.col("file_path") == F.lit(r["expected_path"]))
-        run_folder = f"{folder}/runs/{r['run_id']}"
-        from lakesift.plans.batch import land_batch_folder
-
-        land_batch_folder(one, f"{run_folder}/input")
-        try:
-            s = run_batch(
-                spark, f"{run_folder}/input", f"{folder}/curated", f"{folder}/quarantine",
-                r["_run_date"].isoformat(), spec,
-            )
-            rows.append((r["run_id"], True, *s.as_row()))
-        except NoRecordsError:
-            rows.append((r["run_id"], True, 0, 0, 0))
-    return spark.createDataFrame(rows, SCHEDULE_SCHEMA)
-
-
 def scheduled_ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landing run in order: landing check, then the transform of usable runs."""
     folder = work_folder(spark, "schedule")

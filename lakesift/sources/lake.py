@@ -88,6 +88,21 @@ def read_curated(spark: SparkSession, path: str, spec: FeedSpec = RECALL_FEED) -
     )
 
 
+def partition_files(spark: SparkSession, path: str, spec: FeedSpec = RECALL_FEED) -> DataFrame:
+    """Rows, data files and stored bytes of each year-month folder, to decide which need compaction.
+
+    Spark reads only the files' footers for this, and skips marker files.
+    """
+    parts = list(spec.partition_columns)
+    rows = spark.read.schema(_curated_file_schema(spec)).parquet(path)
+    files = rows.groupBy(*parts, "_metadata.file_path", "_metadata.file_size").agg(F.count(F.lit(1)).alias("n"))
+    return files.groupBy(*[F.col(c).try_cast("int").alias(c) for c in parts]).agg(
+        F.sum("n").alias("row_count"),
+        F.count(F.lit(1)).alias("file_count"),
+        F.sum("file_size").alias("total_bytes"),
+    )
+
+
 def read_quarantine(spark: SparkSession, path: str, spec: FeedSpec = RECALL_FEED) -> DataFrame:
     return spark.read.schema(spec.quarantine_schema()).parquet(path)
 

@@ -10,7 +10,7 @@ files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,10 +45,9 @@ def _writer(root: str):
         base = base.rstrip("/")
         for batch in batches:
             rels = batch.column("relative_path").to_pylist()
-            bodies = batch.column("body").to_pylist()
             sizes = []
-            for rel, body in zip(rels, bodies):
-                data = bytes(body) if body is not None else b""
+            for rel, body in zip(rels, batch.column("body")):
+                data = body.as_buffer() if body.is_valid else b""
                 target = f"{base}/{rel.lstrip('/')}"
                 parent = target.rsplit("/", 1)[0]
                 fs.create_dir(parent, recursive=True)
@@ -65,6 +64,12 @@ def _writer(root: str):
     return write_batches
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of the file system Spark would use for it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+
+
 def land_payloads(files: DataFrame, root: str) -> DataFrame:
     """Write each ``body`` to ``root/<relative_path>`` and return the manifest.
 
@@ -73,7 +78,8 @@ def land_payloads(files: DataFrame, root: str) -> DataFrame:
     reading it never writes again.
     """
     ensure_checkpoint_dir(files.sparkSession)
-    manifest = files.select("relative_path", "body").mapInArrow(_writer(root), MANIFEST_SCHEMA)
+    writer = _writer(qualified(files.sparkSession, root))
+    manifest = files.select("relative_path", "body").mapInArrow(writer, MANIFEST_SCHEMA)
     return manifest.checkpoint(eager=True)
 
 

@@ -29,6 +29,8 @@ from lakesift.operators.quality import ERROR, classify, rule_label
 from lakesift.spec import RECALL_FEED, FeedSpec
 
 DEFAULT_INGEST_DATE = "2024-01-01"
+#: A micro-batch merges all its files at once, so many files cost little more than one.
+FILES_PER_TRIGGER = 1000
 
 
 def raw_record_schema(spec: FeedSpec = RECALL_FEED) -> T.StructType:
@@ -43,7 +45,7 @@ def raw_record_schema(spec: FeedSpec = RECALL_FEED) -> T.StructType:
 
 
 def record_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int = 1, spec: FeedSpec = RECALL_FEED
+    spark: SparkSession, folder: str, max_files_per_trigger: int = FILES_PER_TRIGGER, spec: FeedSpec = RECALL_FEED
 ) -> DataFrame:
     """Raw records as a stream of Parquet files, oldest files first."""
     return (
@@ -66,7 +68,7 @@ def incremental_ingest(
     table_path: str,
     checkpoint_path: str,
     ingest_date: str = DEFAULT_INGEST_DATE,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
     spec: FeedSpec = RECALL_FEED,
 ):
     """Consume every file now in ``source_folder`` and merge it into the curated table.
@@ -130,8 +132,12 @@ def class_i_alerts(cleaned: DataFrame) -> DataFrame:
 
 
 def late_report_windows(cleaned: DataFrame, lateness: str = "30 days") -> DataFrame:
-    """Weekly counts by report date; records later than ``lateness`` behind the watermark drop."""
-    events = cleaned.where(F.col("report_date").isNotNull()).select(
+    """Weekly counts by report date; records later than ``lateness`` behind the watermark drop.
+
+    A report dated after its file landed is a typing error. It isn't counted,
+    since it would push the watermark past weeks that are still open.
+    """
+    events = cleaned.where(F.col("report_date") <= F.to_date("file_modified_at")).select(
         F.col("report_date").cast("timestamp").alias("report_ts")
     )
     return (
