@@ -75,9 +75,9 @@ class BatchSummary:
 
 def check_arguments(**arguments) -> None:
     """Refuse to start without a value for each argument, listing all that lack one."""
-    blank = {name for name, value in arguments.items() if not str(value or "").strip()}
+    blank = ", ".join(name for name, value in arguments.items() if not str(value or "").strip())
     if blank:
-        raise ValueError("a batch run needs " + " and ".join(sorted(blank)))
+        raise ValueError(f"a batch run needs values for {blank}")
 
 
 def write_batch(
