@@ -185,6 +185,19 @@ def test_passages(docs, none):
     assert passages.near_duplicate_passages(none, "doc_id", "text").count() == 0
 
 
+@pytest.mark.parametrize(("length", "changed"), [(50, [25]), (80, [40]), (100, [33, 66])])
+def test_edited_passages(spark, length, changed):
+    passage = [f"p{i}" for i in range(length)]
+    edited = [f"new{i}" if i in changed else w for i, w in enumerate(passage)]
+    texts = [(k, " ".join([*prose(40).split(), *own, *prose(40).split()])) for k, own in enumerate((passage, edited))]
+    ours, theirs = passages.shingles(passages.pa.array([texts[1][1], texts[0][1]]))
+    ((start, end, alike),) = passages.agreements(ours, theirs, 0.8, 46)
+    assert (start, end) == (40, 40 + length - 4) and alike >= 0.8
+    if length == 80:
+        rows = passages.near_duplicate_passages(spark.createDataFrame(texts, "doc_id int, text string"), "doc_id", "text").collect()
+        assert [(r.doc_id, r.source_id, r.start_word, r.end_word) for r in rows] == [(1, 0, 40, 120)]
+
+
 def test_personal_data(spark):
     text = "a@b.c 1.2.3.4 999.1.1.1 card 4111 1111 1111 1111 +49 (30) 1234-5678 GB82 WEST 1234 5698 7654 32 ssn 123-45-6789"
     rows = spark.createDataFrame([(1, text), (2, None), (3, "1" * 30_000), (4, "")], "doc_id int, text string")
