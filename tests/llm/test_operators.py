@@ -198,6 +198,17 @@ def test_edited_passages(spark, length, changed):
         assert [(r.doc_id, r.source_id, r.start_word, r.end_word) for r in rows] == [(1, 0, 40, 120)]
 
 
+def test_passages_behind_a_related_text(spark):
+    """Passages whose earliest related document is too different are found in a later one."""
+    texts = []
+    for k in range(12):
+        passage = [f"p{k}x{i}" for i in range(50)]
+        related = [f"other{k}x{i}" if i in (16, 33) else w for i, w in enumerate(passage)]
+        texts += [(k, " ".join(related)), (100 + k, " ".join(passage)), (200 + k, " ".join(passage))]
+    rows = passages.near_duplicate_passages(spark.createDataFrame(texts, "doc_id int, text string"), "doc_id", "text").collect()
+    assert {(r.doc_id, r.source_id) for r in rows} == {(200 + k, 100 + k) for k in range(12)}
+
+
 def test_personal_data(spark):
     text = "a@b.c 1.2.3.4 999.1.1.1 card 4111 1111 1111 1111 +49 (30) 1234-5678 GB82 WEST 1234 5698 7654 32 ssn 123-45-6789"
     rows = spark.createDataFrame([(1, text), (2, None), (3, "1" * 30_000), (4, "")], "doc_id int, text string")
