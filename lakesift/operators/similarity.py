@@ -8,8 +8,10 @@ similarity s, the chance is ``1 - (1 - s**rows)**bands``).
 
 Candidates are verified without pairing all texts of a band bucket. Each
 bucket's smallest text leads it, and the others are compared with that
-leader alone. Those that are not similar enough go on to a next round with a
-leader of their own, until every text has led its bucket or found a leader.
+leader first. Those similar enough are connected through it and need no
+comparison with each other. The rest are compared with all texts of the
+bucket, also with those that match the leader, except where the distances to
+the leader already tell that two texts are too far apart.
 """
 
 from __future__ import annotations
@@ -62,28 +64,30 @@ def band_edges(
     return sig.select("node", F.explode(F.array(*bands)).alias("hub"))
 
 
+def _judged(pairs: DataFrame, shingled: DataFrame) -> DataFrame:
+    """``pairs`` of (node, leader) with the Jaccard similarity ``alike`` of their shingles."""
+    leading = shingled.select(F.col("node").alias("leader"), F.col("shingles").alias("_theirs"))
+    both = F.size(F.array_intersect("shingles", "_theirs"))
+    alike = both / (F.size("shingles") + F.size("_theirs") - both)
+    return written(pairs.join(shingled, "node").join(leading, "leader").select("node", "leader", alike.alias("alike")))
+
+
 def verified_links(bands: DataFrame, shingled: DataFrame, similarity: float) -> DataFrame:
-    """(node, leader) for texts that share a band and are at least ``similarity`` alike.
+    """(node, leader) links that connect all texts which share a band and are at least ``similarity`` alike.
 
     ``shingled`` has ``node`` and its distinct ``shingles``.
     """
-    leading = shingled.select(F.col("node").alias("leader"), F.col("shingles").alias("_theirs"))
-    both = F.size(F.array_intersect("shingles", "_theirs"))
-    alike = both / (F.size("shingles") + F.size("_theirs") - both) >= similarity
-    links, waiting = [], bands
-    while not links or not waiting.isEmpty():
-        leaders = written(waiting.groupBy("hub").agg(F.min("node").alias("leader")))
-        met = waiting.join(leaders, "hub").where("node <> leader")
-        pairs = met.select("node", "leader").distinct()
-        judged = written(
-            pairs.join(shingled, "node").join(leading, "leader").select("node", "leader", alike.alias("alike"))
-        )
-        links.append(judged.where("alike").select("node", "leader"))
-        waiting = written(met.join(judged.where("NOT alike"), ["node", "leader"]).select("node", "hub"))
-    found = links[0]
-    for more in links[1:]:
-        found = found.unionByName(more)
-    return found
+    leaders = written(bands.groupBy("hub").agg(F.min("node").alias("leader")))
+    met = bands.join(leaders, "hub").where("node <> leader")
+    first = _judged(met.select("node", "leader").distinct(), shingled)
+    placed = written(met.join(first, ["node", "leader"]).select("hub", "node", "alike"))
+    refused = placed.where(F.col("alike") < similarity)
+    others = placed.select("hub", F.col("node").alias("leader"), F.col("alike").alias("_alike"))
+    # Jaccard distances obey the triangle inequality. Of two refused texts one comparison is enough.
+    near = F.abs(F.col("alike") - F.col("_alike")) <= 1 - similarity + 1e-9
+    once = (F.col("_alike") >= similarity) | (F.col("leader") < F.col("node"))
+    rest = _judged(refused.join(others, "hub").where(near & once).select("node", "leader").distinct(), shingled)
+    return first.unionByName(rest).where(F.col("alike") >= similarity).select("node", "leader")
 
 
 def near_duplicate_clusters(

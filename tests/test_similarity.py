@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import duckdb
 
-from lakesift.operators.similarity import near_duplicate_clusters
+from lakesift.operators.similarity import near_duplicate_clusters, verified_links
 from lakesift.plans import analytics
 
 # Made-up recall reasons for the test.
@@ -39,6 +39,15 @@ def test_texts_that_share_few_shingles_are_no_copies(spark):
     assert sorted((r.id, r.cluster, r.cluster_size) for r in out) == [("a", "a", 2), ("c", "a", 2)]
 
 
+def test_chains_within_one_bucket_stay_connected(spark):
+    """b is like a and like c, but a and c differ; d is like none of them."""
+    texts = {"a": range(20), "b": range(2, 22), "c": range(4, 24), "d": range(15, 35)}
+    shingled = spark.createDataFrame([(k, list(v)) for k, v in texts.items()], "node string, shingles array<long>")
+    bands = spark.createDataFrame([(k, "0:1") for k in texts], "node string, hub string")
+    links = verified_links(bands, shingled, 0.8).collect()
+    assert {frozenset(r) for r in links} == {frozenset("ab"), frozenset("bc")}
+
+
 def test_exact_copies_across_keys_are_clustered(spark, data_root):
     tables_dir = str(data_root / "sf0.01")
     shared = duckdb.sql(
