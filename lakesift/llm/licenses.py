@@ -5,7 +5,8 @@ words that occur once in both are anchors, the longest increasing
 subsequence of anchors is kept, and the gaps between kept anchors are
 aligned in the same way. Words are compared without case, digits or marks,
 so versions, years and line breaks do not matter. The share of template
-words aligned is the coverage.
+words aligned is the coverage. Words between asterisks in a template name the
+licence and must be among the aligned ones.
 
 Stretches are tried only where enough template words stand close together;
 a stretch with fewer could not reach the coverage asked for.
@@ -17,6 +18,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +30,42 @@ from lakesift.llm.tables import read_table
 MIN_COVERAGE = 0.8
 #: Length of a stretch of text as a multiple of the template's, which leaves room for added words.
 STRETCH = 1.5
+#: Long templates are tried once in so many parts of their length; the room for added words makes up for it.
+STEPS = 100
 WORDS = re.compile(r"[^\W\d_]+")
+NAMING = re.compile(r"\*([^*]+)\*")
+
+#: Names as they stand before the word "License".
+NAMES = {
+    "agpl": "GNU Affero General Public",
+    "apache": "Apache",
+    "bsd": "BSD",
+    "gpl": "GNU General Public",
+    "isc": "ISC",
+    "lgpl": "GNU Lesser General Public",
+    "mit": "MIT",
+    "mpl": "Mozilla Public",
+}
+#: Creative Commons licences: abbreviations and names.
+COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+GNU_HEADER = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the *{}* License as "
+    "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+)
 
-#: Opening notices and grants of common licences.
+#: Notices, headers, opening grants and whole texts of common licences.
 TEMPLATES = {
-    "apache-notice": "Licensed under the Apache License, Version 2.0.",
-    "cc-by-nc-notice": "Licensed under CC BY-NC 4.0.",
-    "gpl-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "mit-notice": "Released under the MIT License.",
+    "apache-notice": "Licensed under the *Apache* License, Version 2.0.",
+    "cc-by-nc-notice": "Licensed under *CC BY-NC* 4.0.",
+    "gpl-notice": "This work is licensed under the *GNU General Public* License, version 3.",
+    "mit-notice": "Released under the *MIT* License.",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted "
     "provided that the following conditions are met",
     "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
@@ -43,6 +73,21 @@ TEMPLATES = {
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
     "associated documentation files, to deal in the Software without restriction, including without limitation the "
     "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+    "apache-header": "Licensed under the *Apache* License, Version 2.0 (the License); you may not use this file except in "
+    "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    "mpl-header": "This Source Code Form is subject to the terms of the *Mozilla Public* License, v. 2.0. If a copy of the "
+    "MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "gpl-header": GNU_HEADER.format("program", NAMES["gpl"]),
+    "agpl-header": GNU_HEADER.format("program", NAMES["agpl"]),
+    "lgpl-header": GNU_HEADER.format("library", NAMES["lgpl"]),
+    "lgpl-library-header": GNU_HEADER.format("library", "GNU Library General Public"),
+    **{f"{key}-short": f"Licensed under the *{name}* License." for key, name in NAMES.items()},
+    **{f"cc-{key.lower()}-notice": f"Licensed under *CC {key}* 4.0." for key in COMMONS},
+    **{
+        f"cc-{key.lower()}-header": f"This work is licensed under a *Creative Commons {name}* 4.0 International License."
+        for key, name in COMMONS.items()
+    },
+    **{f"{path.stem.lower()}-text": path.read_text() for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))},
 }
 
 
@@ -99,29 +144,34 @@ class Scanner:
         self.number = {w: i for i, w in enumerate(sorted({w for t in self.templates.values() for w in t}), 1)}
         self.numbered = {name: [self.number[w] for w in own] for name, own in self.templates.items()}
         self.used = {name: np.isin(np.arange(len(self.number) + 1), own) for name, own in self.numbered.items()}
+        self.counts = np.array([np.bincount(own, minlength=len(self.number) + 1) for own in self.numbered.values()])
+        self.naming = {name: {self.number[w] for w in words_of(" ".join(NAMING.findall(text)))} for name, text in templates.items()}
 
     def scan(self, text: str | None, least: float) -> Iterator[tuple[str, int, int, float]]:
         """(template, first word, end word, coverage) of every notice, in order.
 
-        Of overlapping notices the one with the best coverage counts, then the longest.
+        Of overlapping notices the one with the best coverage counts, then
+        the one with the most aligned words, then the longest.
         """
         taken = np.zeros(0, bool)
         kept = []
-        for hit in sorted(self._hits(text, least), key=lambda h: (-h[3], h[1] - h[2], h)):
+        for hit in sorted(self._hits(text, least), key=lambda h: (-h[3], -h[4], h[1] - h[2], h)):
             if len(taken) < hit[2]:
                 taken = np.concatenate([taken, np.zeros(hit[2], bool)])
             if not taken[hit[1] : hit[2]].any():
                 taken[hit[1] : hit[2]] = True
-                kept.append(hit)
+                kept.append(hit[:4])
         return iter(sorted(kept, key=lambda h: h[1]))
 
-    def _hits(self, text: str | None, least: float) -> Iterator[tuple[str, int, int, float]]:
+    def _hits(self, text: str | None, least: float) -> Iterator[tuple[str, int, int, float, int]]:
         numbers = np.array([self.number.get(w, 0) for w in words_of(text)], np.int32)
-        for name, template in self.numbered.items():
+        # No stretch can align more words than text and template have in common.
+        common = np.minimum(self.counts, np.bincount(numbers, minlength=len(self.number) + 1)).sum(axis=1)
+        for (name, template), most in zip(self.numbered.items(), common.tolist(), strict=True):
             length, needed = int(np.ceil(STRETCH * len(template))), least * len(template)
-            hits = self.used[name][numbers]
-            if hits.sum() < needed:
+            if most < needed:
                 continue
+            hits = self.used[name][numbers]
             sums = np.concatenate([[0], np.cumsum(hits), np.full(length, hits.sum())])
             starts = np.flatnonzero(hits & (sums[length : length + len(hits)] - sums[: len(hits)] >= needed))
             free = 0
@@ -129,9 +179,11 @@ class Scanner:
                 if start < free:
                     continue
                 pairs = align(template, numbers[start : start + length].tolist())
-                if len(pairs) >= needed:
+                if len(pairs) >= needed and self.naming[name] <= {template[i] for i, _ in pairs}:
                     first, free = start + pairs[0][1], start + pairs[-1][1] + 1
-                    yield name, first, free, len(pairs) / len(template)
+                    yield name, first, free, len(pairs) / len(template), len(pairs)
+                else:
+                    free = start + max(1, len(template) // STEPS)
 
 
 def license_notices(

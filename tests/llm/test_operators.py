@@ -163,6 +163,29 @@ def test_licenses(spark):
     assert licenses.align("abcxde", "zabcyde") == [(0, 1), (1, 2), (2, 3), (4, 5), (5, 6)]
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Licensed under the GNU General Public License, version 2", "gpl-short"),
+        ("Licensed under the Mozilla Public License, version 2", "mpl-short"),
+        ("Licensed under CC BY-SA 4.0", "cc-by-sa-notice"),
+        ("Released under the BSD License", "bsd-short"),
+        ("Licensed under the GNU Lesser General Public License", "lgpl-short"),
+        (
+            "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+            "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+            "option) any later version.",
+            "gpl-header",
+        ),
+        (licenses.TEMPLATES["gpl-3-text"], "gpl-3-text"),
+        (licenses.TEMPLATES["mit-text"], "mit-text"),
+    ],
+)
+def test_licenses_are_told_apart(text, expected):
+    found = licenses.Scanner(licenses.TEMPLATES).scan(f"{prose(300)} {text} {prose(300)}", 0.8)
+    assert [name for name, *_ in found] == [expected]
+
+
 def test_repeats(spark, docs, none):
     seen, expected = set(), {}
     for key, text in TEXTS.items():
