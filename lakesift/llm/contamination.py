@@ -86,10 +86,11 @@ def phrase_candidates(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """(doc, phrase_id, start) where the two rarest terms of a phrase stand at their places."""
     rarest = stored(_terms_by_rarity(index, phrases).where("rank <= 2"), "rarest-terms")
     shifted = index.join(rarest, "term_id").select(
-        "doc", "phrase_id", (F.col("position") - F.col("offset")).alias("start"), F.least("length", F.lit(2)).alias("needed")
+        "doc", "phrase_id", (F.col("position") - F.col("offset")).alias("start"), "rank", F.least("length", F.lit(2)).alias("needed")
     )
-    met = shifted.groupBy("doc", "phrase_id", "start").agg(F.count(F.lit(1)).alias("n"), F.first("needed").alias("needed"))
-    return met.where("n = needed AND start >= 0").select("doc", "phrase_id", "start")
+    # Ranks are 1 and 2. Repeated rows repeat postings, so it counts which terms met, not how many postings.
+    met = shifted.groupBy("doc", "phrase_id", "start").agg(F.max("rank").alias("last"), F.min("rank").alias("first"), F.first("needed").alias("needed"))
+    return met.where("first = 1 AND last = needed AND start >= 0").select("doc", "phrase_id", "start")
 
 
 def exact_matches(docs: DataFrame, id_col: str, text_col: str, index: DataFrame, phrases: DataFrame) -> DataFrame:

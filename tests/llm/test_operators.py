@@ -79,6 +79,13 @@ def test_contamination(spark, docs, none):
     assert not contamination.contamination(docs, items.limit(0)).where("contaminated").count()
 
 
+def test_repeated_rows_are_contaminated_too(spark):
+    docs = spark.createDataFrame([(1, SHARED), (1, SHARED), (2, "one two"), (3, "alone"), (3, "alone")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(SHARED.split()[5:20])), (2, "alone")], "item_id int, text string")
+    rows = contamination.contamination(docs, items).collect()
+    assert sorted((r.doc_id, r.n_hit, r.contaminated) for r in rows) == [(1, 15, True), (2, 0, False), (3, 1, True)]
+
+
 def test_proximity(spark):
     docs = spark.createDataFrame([(1, "red x green blue"), (2, "red y y y green blue")], "doc_id int, text string")
     items = spark.createDataFrame([(1, "red green blue")], "item_id int, text string")
