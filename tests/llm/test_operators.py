@@ -251,6 +251,15 @@ def test_personal_data(spark):
     assert re.findall(r"\[\w+\]", clean) == ["[EMAIL]", "[IP]", "[CARD]", "[PHONE]", "[IBAN]", "[ID_NUMBER]"]
 
 
+@pytest.mark.parametrize("after", [" 100 EUR", " EUR", " BIC", " 1234 5", " BE68 5390 0754 7034"])
+def test_accounts_end_at_their_length(spark, after):
+    """The accounts are the usual made-up examples."""
+    accounts = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947"]
+    rows = spark.createDataFrame([(i, f"{a}{after}") for i, a in enumerate(accounts)], "doc_id int, text string")
+    for r in personal_data.find_spans(rows, "text", personal_data.MORE_KINDS).collect():
+        assert r.text[r.pii_spans[0].start : r.pii_spans[0].end] == accounts[r.doc_id]
+
+
 def test_classifiers_on_held_out_labels(spark, data_root):
     tables = str(data_root / "sf0.1")
     docs, labels = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("documents", "labels"))
