@@ -260,6 +260,18 @@ def test_accounts_end_at_their_length(spark, after):
         assert r.text[r.pii_spans[0].start : r.pii_spans[0].end] == accounts[r.doc_id]
 
 
+def test_quality_learns_from_all_unlabelled_documents(spark):
+    """Documents outside any small sample teach the word view, through their source, what their own words mean."""
+    rows = [(i, f"{('good', 'bad')[i % 2]} {prose(5)}", "en", f"s{i % 2}", 10) for i in range(400)]
+    # Only 60 of more than 20,000 documents hold the two words asked for.
+    rows += [(1000 + i, prose(5), "en", "unknown", 10) for i in range(20_000)]
+    rows += [(90_000 + i, f"{('fine', 'poor')[i % 2]} {prose(5)}", "en", f"s{i % 2}", 10) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    labels = docs.where("doc_id < 400").select("doc_id", (1 - F.col("doc_id") % 2).cast("int").alias("quality"))
+    scores = {r.doc_id: r.p_text for r in quality.score_quality(docs, labels).where("doc_id >= 90000").collect()}
+    assert min(v for k, v in scores.items() if k % 2 == 0) > max(v for k, v in scores.items() if k % 2)
+
+
 def test_classifiers_on_held_out_labels(spark, data_root):
     tables = str(data_root / "sf0.1")
     docs, labels = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("documents", "labels"))
