@@ -163,6 +163,7 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no passage of a benchmark item."""
-    bad = contamination(docs, items).where("contaminated").select(F.col("doc_id").alias("_bad"))
-    return docs.join(stored(bad, "contaminated"), F.col("doc_id") == F.col("_bad"), "left_anti")
+    """The documents that hold no passage of a benchmark item; those without an id are told apart by their text."""
+    key = F.coalesce("doc_id", F.xxhash64("text").try_cast(docs.schema["doc_id"].dataType))
+    bad = contamination(docs.select(key.alias("doc_id"), "text"), items).where("contaminated").select(F.col("doc_id").alias("_bad"))
+    return docs.join(stored(bad, "contaminated"), key == F.col("_bad"), "left_anti")

@@ -24,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from lakesift.llm.tables import read_table, stored
 from lakesift.operators.graph import linked_components
@@ -65,7 +66,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
             yield pa.record_batch([batch.column(0), pa.array(prints, pa.int64())], ["id", "print"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(score, f"id {rows.schema['id'].dataType.simpleString()}, print bigint")
+    return rows.mapInArrow(score, StructType().add("id", rows.schema["id"].dataType).add("print", LongType()))
 
 
 def _flips(most: int) -> list[tuple[int, int]]:
@@ -92,6 +93,19 @@ def links_within(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFra
     return met.where((F.col("left") != F.col("right")) & (distance <= max_distance)).distinct()
 
 
+def _classes(own: DataFrame, max_distance: int) -> DataFrame:
+    """(print, group, component_id) for every distinct fingerprint; a group without any id has a null component_id."""
+    first = stored(own.groupBy("print").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
+    groups = linked_components(links_within(first.select("print"), max_distance)).select(
+        F.col("node").alias("print"), F.col("component").alias("group")
+    )
+    # A fingerprint without close ones is a group of its own.
+    grouped = first.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print"))
+    grouped = stored(grouped, "fingerprint-groups")
+    smallest = stored(grouped.groupBy("group").agg(F.min("first_id").alias("component_id")), "group-ids")
+    return stored(grouped.join(smallest, "group").select("print", "group", "component_id"), "fingerprint-classes")
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -105,18 +119,10 @@ def near_duplicates(
     fingerprints at most ``max_distance`` bits apart. Texts without words,
     null ones included, have fingerprint zero and are linked like any
     other. Repeated rows give repeated results; an empty table gives none.
+    Where no row of a group has an id, ``component_id`` is null.
     """
     own = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    first = stored(own.groupBy("print").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
-    groups = linked_components(links_within(first.select("print"), max_distance)).select(
-        F.col("node").alias("print"), F.col("component").alias("group")
-    )
-    # A fingerprint without close ones is a group of its own.
-    grouped = first.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print"))
-    grouped = stored(grouped, "fingerprint-groups")
-    smallest = stored(grouped.groupBy("group").agg(F.min("first_id").alias("component_id")), "group-ids")
-    classes = stored(grouped.join(smallest, "group").select("print", "component_id"), "fingerprint-classes")
-    return own.join(classes, "print").select(
+    return own.join(_classes(own, max_distance), "print").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
     )
 
@@ -127,6 +133,14 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without near copies: of each group, the document with the smallest id stays."""
-    kept = near_duplicates(docs, id_col, text_col).select(F.col("component_id").alias("_kept")).distinct()
-    return docs.join(stored(kept, "kept-documents"), F.col(id_col) == F.col("_kept"), "left_semi").dropDuplicates([id_col])
+    """The rows of ``docs`` without near copies.
+
+    Of each group, the document with the smallest id stays; of a group in
+    which no document has an id, one of them does.
+    """
+    classes = _classes(stored(fingerprints(docs, id_col, text_col), "fingerprints"), MAX_DISTANCE)
+    kept = stored(classes.select(F.col("component_id").alias("_kept")).where("_kept IS NOT NULL").distinct(), "kept-documents")
+    named = docs.join(kept, F.col(id_col) == F.col("_kept"), "left_semi").dropDuplicates([id_col])
+    rows = docs.where(F.col(id_col).isNull()).select(F.struct(*docs.columns).alias("row"), text_col)
+    nameless = fingerprints(rows, "row", text_col).join(classes.where("component_id IS NULL"), "print")
+    return named.unionByName(nameless.dropDuplicates(["group"]).select("id.*"))

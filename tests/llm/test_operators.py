@@ -129,6 +129,16 @@ def test_simhash_components(spark, docs, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_documents_without_ids_stay_once(spark):
+    texts = [(None, SHARED), (None, SHARED), (None, "red green blue"), (1, "one two three"), (None, "one two three"), (2, "four five six")]
+    docs = spark.createDataFrame([(k, v, "en") for k, v in texts], "doc_id long, text string, lang string")
+    kept = simhash.drop_near_duplicates(docs)
+    expected = [(None, SHARED, "en"), (None, "red green blue", "en"), (1, "one two three", "en"), (2, "four five six", "en")]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
+    items = spark.createDataFrame([(1, "red green blue")], "item_id int, text string")
+    assert sorted(r.text for r in contamination.drop_contaminated(kept, items).collect()) == sorted([SHARED, "one two three", "four five six"])
+
+
 @pytest.mark.parametrize("distance", [1, 2, 3])
 def test_links_connect_exactly_the_close(spark, distance):
     base = [0, 1, 3, 7, 1 << 62, (1 << 62) | 12, 0b1111 << 20, 0b1 << 20]
