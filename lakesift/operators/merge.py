@@ -91,11 +91,11 @@ def merge_into_curated(
     write_curated(new_content, table_path, spec)
     emptied = [p for p in changed if p not in filled]
     if emptied:
-        _clear_partitions(spark, table_path, emptied, spec)
+        clear_partitions(spark, table_path, emptied, spec)
     return changed
 
 
-def _clear_partitions(
+def clear_partitions(
     spark: SparkSession, table_path: str, partitions: list[tuple[int, int]], spec: FeedSpec
 ) -> None:
     """Overwrite each listed partition with no rows, through a session-local table."""

@@ -50,6 +50,13 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/lakesift/{label}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new work folder and read back: computed once, and of known size to joins."""
+    path = work_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_curated(valid: DataFrame, path: str, spec: FeedSpec = RECALL_FEED) -> None:
     """Write valid rows, replacing only the year-month partitions they occupy."""
     parts = list(spec.partition_columns)
