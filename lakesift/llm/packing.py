@@ -41,6 +41,10 @@ WINDOW_TOKENS = 1 << 20
 #: Words whose ids a task remembers, and their greatest length.
 KNOWN_WORDS = 1_000_000
 KNOWN_LENGTH = 48
+#: Marks the last token of a word in the vocabulary.
+WORD_END = "</w>"
+#: New words of letters that are encoded as one text.
+WORDS_TOGETHER = 256
 #: A word of ASCII letters and the marks after it, which the vocabulary's split rule always parts.
 #: Apostrophes are left out, since that rule joins some to the letters that follow.
 MARKED_WORD = re.compile(r"([A-Za-z]+)[!-&(-/:-@\[-`{-~]*$")
@@ -63,6 +67,9 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        ends = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[ends] = True
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text; null texts have none."""
@@ -75,17 +82,35 @@ class WordIds(dict):
         data = memoryview(found.buffers()[2] or b"")
         return [bytes(data[i:j]) for i, j in zip(at[:-1], at[1:], strict=True)]
 
+    def _encode_letters(self, words: list[str]) -> None:
+        """Encode words of letters as a few texts, which is faster, and part the ids where words end.
+
+        Every word ends at least once; one that the normalization splits does
+        so more often, and then its whole text is left to be encoded word by word.
+        """
+        parts = [words[i : i + WORDS_TOGETHER] for i in range(0, len(words), WORDS_TOGETHER)]
+        encodings = self.tokenizer.encode_batch_fast([" ".join(p) for p in parts], add_special_tokens=False)
+        for part, encoding in zip(parts, encodings, strict=True):
+            ids = np.array(encoding.ids, "<u4")
+            cuts = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            if len(cuts) == len(part):
+                data = ids.tobytes()
+                self.update(zip(part, [data[i:j] for i, j in zip([0, *cuts], cuts, strict=False)], strict=True))
+
     def _known(self, words: list[str]) -> list[bytes]:
         new = [w for w in words if w not in self]
-        heads = [m[1].lower() if (m := MARKED_WORD.match(w)) else w for w in new]
-        tails = [w[len(h) :] for w, h in zip(new, heads, strict=True)]
-        base = [w for w in {*heads, *tails} if w not in self]
-        encodings = self.tokenizer.encode_batch_fast(base, add_special_tokens=False)
-        self.update(zip(base, [np.array(e.ids, "<u4").tobytes() for e in encodings], strict=True))
-        self.update(zip(new, [self[h] + self[t] for h, t in zip(heads, tails, strict=True)], strict=True))
-        out = [self[w] for w in words]
-        for word in [w for w in {*new, *base} if len(w) > KNOWN_LENGTH]:
-            del self[word]
+        if new:
+            parted = [(w, m[1].lower(), w[m.end(1) :]) if (m := MARKED_WORD.match(w)) else (w, w, "") for w in new]
+            base = [w for w in {part for _, *parts in parted for part in parts} if w not in self]
+            self._encode_letters([w for w in base if w.isalpha()])
+            rest = [w for w in base if w not in self]
+            encodings = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+            self.update(zip(rest, [np.array(e.ids, "<u4").tobytes() for e in encodings], strict=True))
+            self.update([(w, self[head] + self[tail] if tail else self[head]) for w, head, tail in parted if w != head])
+        out = list(map(self.__getitem__, words))
+        for word in {w for w in new if len(w) > KNOWN_LENGTH}:
+            for part in (word, *MARKED_WORD.findall(word.lower())):
+                self.pop(part, None)
         if len(self) > KNOWN_WORDS:
             self.clear()
         return out
@@ -104,6 +129,39 @@ class Piece:
         return self.end - self.start, 1, self.end - max(self.start, min(self.loss_from, self.end))
 
 
+class Waiting:
+    """Pieces by what they demand, so that choosing one takes no longer when many are alike."""
+
+    def __init__(self) -> None:
+        self.count = 0
+        self.groups: dict[tuple[int, int, int], int] = {}
+        self.members: list[list[Piece]] = []
+        self.demands = np.zeros((256, 3), np.int64)
+        self.filled = np.zeros(256, bool)
+
+    def add(self, piece: Piece) -> None:
+        group = self.groups.setdefault(piece.demand(), len(self.members))
+        if group == len(self.members):
+            self.members.append([])
+            if group == len(self.filled):
+                self.demands, self.filled = (np.concatenate([a, np.zeros_like(a)]) for a in (self.demands, self.filled))
+            self.demands[group] = piece.demand()
+        self.members[group].append(piece)
+        self.filled[group] = True
+        self.count += 1
+
+    def take(self, room: np.ndarray, weights: np.ndarray) -> Piece | None:
+        """Remove and return the piece that fits into ``room`` and has the largest dot product with ``weights``."""
+        fits = self.filled & (self.demands <= room).all(axis=1)
+        best = int(np.where(fits, self.demands @ weights, -1.0).argmax())
+        if not fits[best]:
+            return None
+        self.count -= 1
+        piece = self.members[best].pop()
+        self.filled[best] = bool(self.members[best])
+        return piece
+
+
 def pack(pieces: list[Piece], limits: tuple[int, int, int], last: bool = True) -> tuple[list[list[Piece]], list[Piece]]:
     """(sequences, waiting): sequences of pieces that keep all limits.
 
@@ -112,34 +170,24 @@ def pack(pieces: list[Piece], limits: tuple[int, int, int], last: bool = True) -
     filled are returned as waiting instead.
     """
     room_at_first = np.array(limits, np.int64)
+    weights = 1.0 / room_at_first**2
     done: list[list[Piece]] = []
-    waiting: list[Piece] = []
+    waiting = Waiting()
     for piece in pieces:
         while any(d > m for d, m in zip(piece.demand(), limits, strict=True)):
             head, piece = _cut(piece, *limits[::2])
             done.append([head])
-        waiting.append(piece)
-    demands = np.array([p.demand() for p in waiting], np.int64).reshape(-1, 3)
-    weights = 1.0 / room_at_first**2
-    free = np.ones(len(waiting), bool)
-    while free.any():
+        waiting.add(piece)
+    while waiting.count:
         room, chosen = room_at_first.copy(), []
-        while True:
-            fits = free & (demands <= room).all(axis=1)
-            if not fits.any():
-                break
-            best = int(np.where(fits, demands @ (room * weights), -1.0).argmax())
-            chosen.append(waiting[best])
-            free[best] = False
-            room -= demands[best]
-            if not room.all():
-                break
-        if room.all() and free.any():
-            best = int(np.where(free, demands[:, 0], -1).argmax())
-            head, tail = _cut(waiting[best], int(room[0]), int(room[2]))
+        while room.all() and (piece := waiting.take(room, room * weights)):
+            chosen.append(piece)
+            room -= piece.demand()
+        if room.all() and waiting.count:
+            head, tail = _cut(waiting.take(room_at_first, np.array([1.0, 0, 0])), int(room[0]), int(room[2]))
             chosen.append(head)
-            waiting[best], demands[best] = tail, tail.demand()
-        elif room[0] and not free.any() and not last:
+            waiting.add(tail)
+        elif room[0] and not waiting.count and not last:
             return done, chosen
         done.append(chosen)
     return done, []
@@ -232,13 +280,14 @@ def pack_examples(
 
 
 def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Documents packed as plain text: every token bears loss.
+    """Documents packed as plain text: every token bears loss, and sequences may hold any number of them.
 
     The vocabulary file lies in ``tokenizer_dir``, by default the folder
     that the environment variable TOKENIZER_DIR names.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack_examples(docs, "doc_id", "text", os.path.join(folder, TOKENIZER_FILE))
+    limits = (MAX_TOKENS, MAX_TOKENS, MAX_TOKENS)
+    return pack_examples(docs, "doc_id", "text", os.path.join(folder, TOKENIZER_FILE), limits=limits)
 
 
 def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:

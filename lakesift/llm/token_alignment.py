@@ -23,6 +23,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -42,8 +43,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Texts longer than this go to the slower byte-level encoder, which takes white space of any length.
 LONG_TEXT = 100_000
 #: Characters tokenized together, and links and documents after which a block is closed.
-SLICE_CHARS = 4_000_000
-BLOCK_LINKS = 6_000_000
+SLICE_CHARS = 1_000_000
+BLOCK_LINKS = 2_000_000
 BLOCK_DOCS = 1 << 16
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -63,14 +64,11 @@ class Tokenizers:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
         import tiktoken
-        from tokenizers import Tokenizer
 
-        path = os.path.join(folder, BYTE_TOKENS)
-        with open(f"{path}.tiktoken", "rb") as lines:
+        self.path = os.path.join(folder, BYTE_TOKENS)
+        with open(f"{self.path}.tiktoken", "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.short = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.long = Tokenizer.from_file(f"{path}.json")
-        self.long.encode_special_tokens = True
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECE_TOKENS))
         self.a_bytes = sorted(ranks, key=ranks.get)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
@@ -83,6 +81,15 @@ class Tokenizers:
         self.marked = [f"{i}{mark}" for own, mark in self._marks() for i in range(len(own))]
         self.shifts = np.cumsum([0, *(len(own) for own, _ in self._marks())])[:4]
 
+    @cached_property
+    def long(self):
+        """The encoder for long texts, loaded when the first one comes."""
+        from tokenizers import Tokenizer
+
+        encoder = Tokenizer.from_file(f"{self.path}.json")
+        encoder.encode_special_tokens = True
+        return encoder
+
     def _marks(self) -> tuple[tuple[list[bytes], str], ...]:
         return (self.a_bytes, ","), (self.b_bytes, ","), (self.a_bytes, "|"), (self.b_bytes, ";")
 

@@ -115,6 +115,23 @@ def test_packing_keeps_every_token_and_limit(spark, docs, none):
     assert packing.packed_documents(none).count() == 0
 
 
+def test_many_short_texts_fill_their_sequences():
+    pieces = [packing.Piece(i, 0, 11, 0) for i in range(100_000)]
+    done, _ = packing.pack(pieces, (2048, 2048, 2048))
+    assert sum(p.end - p.start for own in done for p in own) == 1_100_000
+    assert len(done) == -(-1_100_000 // 2048)
+
+
+def test_words_encoded_together_keep_their_ids():
+    path = packing.os.path.join(packing.os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    words = ["Straße", "été", "\u0958\u0905", "漢字", "x", "it's", "don", "ǅ", "İstanbul", "e\u0301a", "a1b", "..."]
+    for own in (words, words[:2]):
+        ids = packing.WordIds(path)
+        found = ids.encode(packing.pa.array([*own, " ".join(own)]))
+        expected = [ids.tokenizer.encode(w, add_special_tokens=False).ids for w in [*own, " ".join(own)]]
+        assert [np.frombuffer(f, "<u4").tolist() for f in found] == expected
+
+
 def test_simhash_components(spark, docs, none):
     rows = simhash.near_duplicates(docs).collect()
     prints = {r.doc_id: int(r.fingerprint, 16) for r in rows}
