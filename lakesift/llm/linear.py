@@ -8,8 +8,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesift.sources.lake import work_folder
+
 #: Runs of letters and digits, and runs of marks.
 TOKENS = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
+#: Steps of a fit, and its penalty on weights; the sparser part of it drops words that only seem to matter.
+MAX_STEPS = 30
+PENALTY = 0.005
+SPARSITY = 0.5
 #: Sampled texts a token must occur in to become a feature.
 MIN_TEXTS = 15
 
@@ -46,9 +52,14 @@ def fit_logistic(rows: DataFrame, features: str, label: str) -> LogisticRegressi
     low, high = known.agg(F.min(label), F.max(label)).first()
     if low == high:
         return float(high or 0)
-    return LogisticRegression(
-        featuresCol=features, labelCol=label, family="binomial", maxIter=20, regParam=0.005, elasticNetParam=0.0
+    fitted = LogisticRegression(
+        featuresCol=features, labelCol=label, family="binomial", maxIter=MAX_STEPS, regParam=PENALTY, elasticNetParam=SPARSITY
     ).fit(known)
+    # A model read back has no training summary, whose reference to the session can't be sent to
+    # executors once the session has observed a write.
+    path = work_folder(rows.sparkSession, "model")
+    fitted.save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def with_probability(rows: DataFrame, model: LogisticRegressionModel | float, features: str, name: str) -> DataFrame:
