@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from lakesift.functions.cleaning import parse_iso_date, trim_spaces, utc_date
 from lakesift.operators.curate import curate_records
-from lakesift.sources.envelopes import envelope_records, field_shape_errors, file_outcomes, parse_envelopes
+from lakesift.sources.envelopes import (
+    envelope_records,
+    fetch_totals,
+    field_shape_errors,
+    file_outcomes,
+    parse_envelopes,
+)
 from lakesift.sources.lake import work_folder
 from lakesift.sources.landing import audit_files, date_folder, land_payloads, relative_to
 from lakesift.sources.tables import landing_manifest, raw_payloads
@@ -178,3 +184,8 @@ def payload_volume_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.sum("record_count").cast("bigint").alias("record_count"),
         )
     )
+
+
+def fetch_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file, how many records the source had for its request and how many were left behind."""
+    return fetch_totals(raw_payloads(spark, tables_dir))
