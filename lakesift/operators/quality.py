@@ -9,9 +9,11 @@ event covers a tenth of the feed). The winner per key is therefore taken
 with a ``row_number() = 1`` filter, which Spark plans as a partial
 ``WindowGroupLimit`` before the shuffle: each map task keeps only its best
 row per key, so a hot key reaches the reducer as one row per map task.
-The superseded rows are the multiset difference of rule-passing rows and
-winners (``exceptAll``), an aggregation on the full row with map-side
-combine, so no task ever has to hold a whole key group.
+The other rows are those whose row id is no winner's: an anti join on the
+id alone, which spreads the rows of any key, exact copies included, evenly
+over all tasks. Ids must be the same whenever the rows are read. Rows
+straight from Parquet files have their file and place; others are numbered and
+written once.
 """
 
 from __future__ import annotations
@@ -19,9 +21,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakesift.sources.lake import stored
 from lakesift.spec import RECALL_FEED, FeedSpec
 
 ERROR = "validation_error"
+#: Tells exact copies of a row apart; never part of a result.
+ROW_ID = "_row_id"
 
 
 def rule_label(spec: FeedSpec = RECALL_FEED) -> Column:
@@ -76,6 +81,21 @@ def latest_versions(passing: DataFrame, spec: FeedSpec = RECALL_FEED) -> DataFra
     )
 
 
+def with_file_places(scanned: DataFrame) -> DataFrame:
+    """``scanned``, read straight from Parquet files, with the file and place of each row as its id."""
+    return scanned.withColumn(ROW_ID, F.struct("_metadata.file_path", "_metadata.row_index"))
+
+
+def with_row_ids(df: DataFrame) -> DataFrame:
+    """``df`` with row ids: as it is if it has some, else numbered and written once."""
+    return df if ROW_ID in df.columns else stored(df.withColumn(ROW_ID, F.monotonically_increasing_id()), "numbered-rows")
+
+
+def valid_rows(df: DataFrame, spec: FeedSpec = RECALL_FEED) -> DataFrame:
+    """The newest version of every key among the rows that pass all rules."""
+    return latest_versions(df.where(rule_label(spec).isNull()), spec)
+
+
 def classify(df: DataFrame, spec: FeedSpec = RECALL_FEED) -> tuple[DataFrame, DataFrame]:
     """Split cleaned rows into (valid, quarantine).
 
@@ -83,18 +103,20 @@ def classify(df: DataFrame, spec: FeedSpec = RECALL_FEED) -> tuple[DataFrame, Da
     and holds rule failures plus every superseded version, exact repeats
     included.
     """
-    labelled = validate(df, spec)
-    failures = labelled.where(F.col(ERROR).isNotNull())
-    passing = labelled.where(F.col(ERROR).isNull()).drop(ERROR)
-    valid = latest_versions(passing, spec)
-    superseded = passing.exceptAll(valid).withColumn(ERROR, F.lit(spec.duplicate_label))
-    return valid, failures.unionByName(superseded)
+    rows = with_row_ids(df)
+    valid = valid_rows(rows, spec)
+    others = validate(rows, spec).join(valid.select(ROW_ID), ROW_ID, "left_anti")
+    reason = F.coalesce(ERROR, F.lit(spec.duplicate_label))
+    return valid.drop(ROW_ID), others.withColumn(ERROR, reason).drop(ROW_ID)
 
 
 def classify_labelled(df: DataFrame, spec: FeedSpec = RECALL_FEED) -> DataFrame:
     """Every input row once, with ``validation_error`` null for the valid ones."""
-    valid, quarantine = classify(df, spec)
-    return valid.withColumn(ERROR, F.lit(None).cast("string")).unionByName(quarantine)
+    rows = with_row_ids(df)
+    winners = valid_rows(rows, spec).select(ROW_ID, F.lit(True).alias("_valid"))
+    flagged = validate(rows, spec).join(winners, ROW_ID, "left")
+    superseded = F.when(F.col("_valid").isNull(), F.lit(spec.duplicate_label))
+    return flagged.withColumn(ERROR, F.coalesce(ERROR, superseded)).drop(ROW_ID, "_valid")
 
 
 def summarize(labelled: DataFrame) -> DataFrame:

@@ -8,9 +8,8 @@ Scale notes:
 
 * The folder is read with the ``binaryFile`` source and parsed on the
   executors; a file is one task-sized row, the folder any number of files.
-* The cleaned batch is persisted (memory, spilling to disk) so the files
-  are parsed once for the empty-batch guard and both writes; if an executor
-  is lost its blocks are rebuilt from the files.
+* The cleaned batch is written once with row ids, so the files are parsed
+  once for the empty-batch guard and both writes, also when an executor is lost.
 * The counts come from ``Observation`` metrics gathered while the two
   writes run, so counting costs no extra pass over the data.
 * The version order is total, so a rerun with the same arguments writes the
@@ -31,7 +30,7 @@ from pyspark.sql import types as T
 
 from lakesift.functions.cleaning import date_literal
 from lakesift.operators.curate import curate_records
-from lakesift.operators.quality import classify
+from lakesift.operators.quality import classify, with_row_ids
 from lakesift.sources.envelopes import (
     PARSE_OK,
     envelope_records,
@@ -127,19 +126,15 @@ def run_batch(
     )
     date_literal(ingest_date)
     files = read_envelope_folder(spark, input_path)
-    # Each file is parsed once: the parsed files feed the guard, both writes
-    # and the report of unparseable files.
+    # Each file is parsed once: the parsed files feed the batch and the report of unparseable files.
     parsed = parse_envelopes(files, spec=spec).persist(StorageLevel.MEMORY_AND_DISK)
-    batch = curate_records(envelope_records(parsed, spec), ingest_date, spec).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
     try:
+        batch = with_row_ids(curate_records(envelope_records(parsed, spec), ingest_date, spec))
         if batch.isEmpty():
             raise NoRecordsError(f"{input_path} holds no record; both tables stay as they are")
         valid_n, invalid_n = write_batch(batch, output_path, invalid_path, spec, after_write)
         unparsed_n = parsed.where(F.col("parse_status") != PARSE_OK).count()
     finally:
-        batch.unpersist()
         parsed.unpersist()
     unparsed = (
         parse_envelopes(files, spec=spec).drop("records").where(F.col("parse_status") != PARSE_OK)

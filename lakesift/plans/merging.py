@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesift.operators.merge import change_log, touched_versions
-from lakesift.operators.quality import classify
+from lakesift.operators.quality import valid_rows
 from lakesift.plans.records import cleaned_records
 from lakesift.sources.tables import curated_recalls
 from lakesift.spec import RECALL_FEED, FeedSpec
@@ -14,8 +14,7 @@ from lakesift.spec import RECALL_FEED, FeedSpec
 
 def batch_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The valid rows of the whole record table classified as one batch."""
-    valid, _ = classify(cleaned_records(spark, tables_dir))
-    return valid
+    return valid_rows(cleaned_records(spark, tables_dir))
 
 
 def curated_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesift.functions.cleaning import parse_iso_date, trim_spaces
-from lakesift.operators.quality import ERROR, classify, validate, version_order
-from lakesift.plans.records import cleaned_records
+from lakesift.operators.quality import ERROR, classify, valid_rows, validate, version_order
+from lakesift.plans.records import cleaned_records, identified_records
 from lakesift.sources.envelopes import envelope_records, parse_envelopes
 from lakesift.sources.landing import audit_files
 from lakesift.sources.tables import landing_manifest, raw_payloads
@@ -50,19 +50,18 @@ def rank_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The valid rows: the newest version of every key among rule-passing records."""
-    valid, _ = classify(cleaned_records(spark, tables_dir))
-    return valid
+    return valid_rows(cleaned_records(spark, tables_dir))
 
 
 def tag_superseded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every superseded version, exact repeats included, labelled as a duplicate."""
-    _, quarantine = classify(cleaned_records(spark, tables_dir))
+    _, quarantine = classify(identified_records(spark, tables_dir))
     return quarantine.where(F.col(ERROR) == RECALL_FEED.duplicate_label)
 
 
 def union_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule failures and superseded versions together: the quarantine of a batch."""
-    _, quarantine = classify(cleaned_records(spark, tables_dir))
+    _, quarantine = classify(identified_records(spark, tables_dir))
     return quarantine
 
 

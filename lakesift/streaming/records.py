@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from lakesift.functions.cleaning import is_class_i
 from lakesift.operators.curate import curate_records
-from lakesift.operators.quality import ERROR, classify, rule_label
+from lakesift.operators.quality import ERROR, rule_label, valid_rows
 from lakesift.spec import RECALL_FEED, FeedSpec
 
 DEFAULT_INGEST_DATE = "2024-01-01"
@@ -81,8 +81,7 @@ def incremental_ingest(
 
     def merge_micro_batch(batch: DataFrame, batch_id: int) -> None:
         cleaned = curate_records(batch, ingest_date, spec)
-        valid, _ = classify(cleaned, spec)
-        merge_into_curated(batch.sparkSession, valid, table_path, spec)
+        merge_into_curated(batch.sparkSession, valid_rows(cleaned, spec), table_path, spec)
 
     query = (
         record_stream(spark, source_folder, max_files_per_trigger, spec)

@@ -33,6 +33,11 @@ def test_winner_is_limited_before_the_shuffle(spark, sf0001):
     assert plan.count("WindowGroupLimit") >= 2
 
 
+def test_classification_reads_the_records_twice_at_most(spark, sf0001):
+    plan = _plan(records.classify_records(spark, sf0001)).split("== Initial Plan ==")[0]
+    assert 1 <= plan.count("FileScan") <= 2
+
+
 def test_top_k_reports_use_take_ordered(spark, sf0001):
     for df in (
         reports.top_recalling_firms(spark, sf0001),
