@@ -12,27 +12,31 @@ by its anchor, the short substring with the smallest hash.
    into buckets by anchor, and buckets that only one document has are done.
 2. A run whose whole stretch of text occurs in an earlier document is
    removed at once.
-3. Other runs of a shared bucket are ties that anchors can't resolve. Their
-   strings are compared one by one, once per different stretch.
+3. Other runs of a shared bucket are ties, mostly common phrases. Their
+   strings, and no others, get longer anchors and are sorted again. The last
+   anchors are as long as the strings, which leaves no ties.
 
 Buckets are grouped minimums with map-side combine, and what is joined back
-to them is stored first, so that adaptive execution can split hot ones.
+to them is stored first, so that adaptive execution can split hot ones. Each
+step's shuffle files are deleted as soon as its result is written.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesift.llm.tables import read_table, stored
+from lakesift.llm.tables import read_table, shuffles_deleted, stored
 
 LENGTH = 50
-ANCHOR = 24
+#: Anchor lengths in turn. Short ones make few runs, long ones few ties; the last decides every string.
+ANCHORS = (24, 40, LENGTH)
 #: Strings hashed at a time, which bounds the memory a very long text takes.
 BLOCK = 1 << 18
 
@@ -74,18 +78,28 @@ def _blocks(data: np.ndarray) -> Iterator[tuple[int, int, Hashes]]:
         yield first, n, Hashes(data[first : first + n + LENGTH - 1])
 
 
-def runs_of(data: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """(anchor, stretch, first, n): neighbouring strings with one anchor, and the hash of all their text."""
+def runs_of(data: np.ndarray, size: int, wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """(anchor, stretch, first, n): neighbouring strings with one anchor of ``size`` bytes, and the hash of all their text.
+
+    ``wanted`` marks the strings that take part; all do without it. Where the
+    anchor is the string itself, it says all there is to say, and the stretch is 0.
+    """
     for offset, n, hashes in _blocks(data):
-        lowest = hashes.of(slice(0, n + LENGTH - ANCHOR), slice(ANCHOR, n + LENGTH))
-        width, wanted = 1, LENGTH - ANCHOR + 1
-        while width < wanted:
-            step = min(width, wanted - width)
+        lowest = hashes.of(slice(0, n + LENGTH - size), slice(size, n + LENGTH))
+        width, places = 1, LENGTH - size + 1
+        while width < places:
+            step = min(width, places - width)
             lowest = np.minimum(lowest[:-step], lowest[step:])
             width += step
-        last = np.append(np.flatnonzero(lowest[1:] != lowest[:-1]), n - 1)
+        ends = lowest[1:] != lowest[:-1]
+        if wanted is not None:
+            own = wanted[offset : offset + n]
+            ends |= own[1:] != own[:-1]
+        last = np.append(np.flatnonzero(ends), n - 1)
         first = np.append(0, last[:-1] + 1)
-        stretch = hashes.of(first, last + LENGTH) ^ (last - first).astype(np.uint64)
+        if wanted is not None:
+            first, last = first[own[first]], last[own[first]]
+        stretch = hashes.of(first, last + LENGTH) ^ (last - first).astype(np.uint64) if size < LENGTH else np.zeros(len(first), np.uint64)
         yield lowest[first].view(np.int64), stretch.view(np.int64), first + offset, last - first + 1
 
 
@@ -111,53 +125,49 @@ def _together(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
 
 
-def _runs(rows: DataFrame, kind: str) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _together(
-            _emit(key, found, ["anchor", "stretch", "first", "n"])
-            for batch in batches
-            for key, text in zip(*batch.columns, strict=True)
-            for found in runs_of(_bytes(text))
-        )
+def _covered(spans: pa.Scalar, places: int, more: int = 0) -> np.ndarray:
+    """Which places lie in the given (first, n), each ``more`` places longer."""
+    marks = np.zeros(places + 1, np.int64)
+    if spans.is_valid and len(spans.values):
+        first, n = (c.to_numpy() for c in spans.values.flatten())
+        np.add.at(marks, first, 1)
+        np.add.at(marks, first + n + more, -1)
+    return np.cumsum(marks[:-1]) > 0
 
-    return rows.mapInArrow(run, f"doc {kind}, anchor bigint, stretch bigint, first bigint, n bigint")
 
+def _runs(rows: DataFrame, kind: str, size: int) -> DataFrame:
+    """Runs of all strings of (doc, text), or of those that (doc, text, open) names."""
 
-def _strings(rows: DataFrame, kind: str) -> DataFrame:
-    """(doc, string, first) for every string in the given runs of each text."""
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text, runs in zip(*batch.columns, strict=True):
-                wanted = np.array([(r["first"], r["n"]) for r in runs.as_py()], np.int64)
-                for offset, n, hashes in _blocks(_bytes(text)):
-                    marks = np.zeros(n + 1, np.int32)
-                    np.add.at(marks, np.clip(wanted[:, 0] - offset, 0, n), 1)
-                    np.add.at(marks, np.clip(wanted.sum(axis=1) - offset, 0, n), -1)
-                    at = np.flatnonzero(np.cumsum(marks[:-1]))
-                    yield _emit(key, (hashes.of(at, at + LENGTH).view(np.int64), at + offset), ["string", "first"])
+            for i, (key, text) in enumerate(zip(*batch.columns[:2], strict=True)):
+                data = _bytes(text)
+                wanted = _covered(batch.column(2)[i], len(data)) if batch.num_columns > 2 else None
+                for columns in runs_of(data, size, wanted):
+                    yield _emit(key, columns, ["anchor", "stretch", "first", "n"])
 
-    return rows.mapInArrow(lambda b: _together(hashed(b)), f"doc {kind}, string bigint, first bigint")
+    return rows.mapInArrow(lambda b: _together(found(b)), f"doc {kind}, anchor bigint, stretch bigint, first bigint, n bigint")
 
 
 def repeated_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(doc, first, n): strings of each document, by first byte and number, that an earlier document holds."""
     rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("doc IS NOT NULL")
     kind = rows.schema["doc"].dataType.simpleString()
-    runs = _runs(rows, kind)
-    range_of = (F.min("doc").alias("low"), F.max("doc").alias("high"))
-    shared = stored(runs.groupBy("anchor").agg(*range_of).where("low < high").select("anchor"), "shared-anchors")
-    runs = stored(runs.join(shared, "anchor"), "shared-runs")
-    earliest = stored(runs.groupBy("anchor", "stretch").agg(F.min("doc").alias("earliest")), "stretches")
-    placed = runs.join(earliest, ["anchor", "stretch"])
-    whole = placed.where("doc > earliest").select("doc", "first", "n")
-    tied = stored(earliest.groupBy("anchor").agg(F.min("earliest").alias("low"), F.max("earliest").alias("high")).where("low < high").select("anchor"), "ties")
-    open_runs = placed.where("doc = earliest").join(tied, "anchor", "left_semi")
-    by_doc = stored(open_runs.groupBy("doc").agg(F.collect_list(F.struct("first", "n")).alias("runs")), "open-runs")
-    strings = stored(_strings(rows.join(by_doc, "doc").select("doc", "text", "runs"), kind), "strings")
-    seen = stored(strings.groupBy("string").agg(*range_of).where("low < high").select("string", "low"), "shared-strings")
-    single = strings.join(seen, "string").where("doc > low").select("doc", "first", F.lit(1).cast("bigint").alias("n"))
-    return whole.unionByName(single)
+    repeated, runs = [], _runs(rows, kind, ANCHORS[0])
+    for longer in (*ANCHORS[1:], None):
+        docs_of = runs.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
+        shared = stored(docs_of.where("low < high").select("anchor"), "shared-anchors")
+        runs = stored(runs.join(shared, "anchor"), "shared-runs")
+        earliest = stored(runs.groupBy("anchor", "stretch").agg(F.min("doc").alias("earliest")), "stretches")
+        placed = runs.join(earliest, ["anchor", "stretch"])
+        repeated.append(placed.where("doc > earliest").select("doc", "first", "n"))
+        if longer is None:
+            return reduce(DataFrame.unionByName, repeated)
+        stretches = earliest.groupBy("anchor").agg(F.min("earliest").alias("low"), F.max("earliest").alias("high"))
+        tied = stored(stretches.where("low < high").select("anchor"), "ties")
+        ties = placed.where("doc = earliest").join(tied, "anchor", "left_semi")
+        by_doc = stored(ties.groupBy("doc").agg(F.collect_list(F.struct("first", "n")).alias("open")), "open-runs")
+        runs = stored(_runs(rows.join(by_doc, "doc").select("doc", "text", "open"), kind, longer), "longer-anchors")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -167,21 +177,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     empty. Rows that repeat an id are one document, rows without an id lose
     nothing, and texts shorter than ``LENGTH`` bytes never do.
     """
-    spans = repeated_spans(docs, id_col, text_col).groupBy("doc").agg(F.collect_list(F.struct("first", "n")).alias("spans"))
+    with shuffles_deleted(docs.sparkSession):
+        spans = repeated_spans(docs, id_col, text_col).groupBy("doc").agg(F.collect_list(F.struct("first", "n")).alias("spans"))
+        spans = stored(spans, "repeats")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    marked = rows.join(stored(spans, "repeats"), F.col("id") == F.col("doc"), "left").select("id", "text", "spans")
+    marked = rows.join(spans, F.col("id") == F.col("doc"), "left").select("id", "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for text, spans in zip(batch.column(1), batch.column(2), strict=True):
                 data = _bytes(text)
-                marks = np.zeros(len(data) + 1, np.int64)
-                for span in spans.as_py() or ():
-                    marks[span["first"]] += 1
-                    marks[span["first"] + span["n"] + LENGTH - 1] -= 1
-                gone = np.cumsum(marks[:-1]) > 0
+                gone = _covered(spans, len(data), LENGTH - 1)
                 kept = data[~gone].tobytes()
                 n_spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
                 out.append((len(data), int(gone.sum()), n_spans, hashlib.sha256(kept).hexdigest(), kept))

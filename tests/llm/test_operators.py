@@ -220,9 +220,10 @@ def test_licenses_are_told_apart(text, expected):
     assert [name for name, *_ in found] == [expected]
 
 
-def test_repeats(spark, docs, none):
-    seen, expected = set(), {}
-    for key, text in TEXTS.items():
+def without_repeats(texts):
+    """{id: (kept bytes, bytes removed, removed runs)}, string by string."""
+    seen, out = set(), {}
+    for key, text in sorted(texts.items()):
         data = (text or "").encode()
         strings = [data[i : i + 50] for i in range(len(data) - 49)]
         gone = np.zeros(len(data), bool)
@@ -230,11 +231,25 @@ def test_repeats(spark, docs, none):
             if string in seen:
                 gone[i : i + 50] = True
         seen.update(strings)
-        expected[key] = np.frombuffer(data, np.uint8)[~gone].tobytes()
-    assert {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()} == expected
+        runs = re.findall("x+", "".join("x" if g else " " for g in gone))
+        out[key] = np.frombuffer(data, np.uint8)[~gone].tobytes(), int(gone.sum()), len(runs)
+    return out
+
+
+def test_repeats(docs, none):
+    rows = repeats.remove_repeats(docs).collect()
+    assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in rows} == without_repeats(TEXTS)
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_repeats_of_common_phrases(spark):
+    """Phrases shorter and longer than a string, repeated letters of different lengths, and what differs right beside them."""
+    phrases = [" ".join(rng.choice(VOCABULARY[:40], n)) for n in (5, 8, 11, 14, 17, 20) for _ in range(3)]
+    texts = {k: " ".join(str(x) for _ in range(6) for x in (rng.choice(phrases), rng.integers(10), "z" * rng.integers(45, 70))) for k in range(60)}
+    rows = repeats.remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in rows} == without_repeats(texts)
+
+
 def test_passages(docs, none):
     rows = passages.near_duplicate_passages(docs, "doc_id", "text").collect()
     assert {(r.doc_id, r.source_id) for r in rows} == {(3, 2), (4, 2), (5, 2)}
