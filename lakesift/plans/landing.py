@@ -17,6 +17,7 @@ from lakesift.operators.curate import curate_records
 from lakesift.sources.envelopes import (
     envelope_records,
     fetch_totals,
+    field_inventory,
     field_shape_errors,
     file_outcomes,
     parse_envelopes,
@@ -186,6 +187,11 @@ def payload_volume_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def feed_schema_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field the landed files carry, its kinds and since when, to notice what the transform would drop."""
+    return field_inventory(raw_payloads(spark, tables_dir))
+
+
 def fetch_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file, how many records the source had for its request and how many were left behind."""
     return fetch_totals(raw_payloads(spark, tables_dir))

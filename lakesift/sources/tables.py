@@ -29,6 +29,11 @@ def raw_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_payloads")
 
 
+def loaded_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the landed files as a separate loader stored them."""
+    return read_table(spark, tables_dir, "loaded_records")
+
+
 def landing_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing step's run log: one row per run and the path it meant to write."""
     return read_table(spark, tables_dir, "landing_manifest")
