@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesift.operators.merge import clear_partitions
-from lakesift.sources.lake import write_curated
+from lakesift.sources.lake import write_curated, write_quarantine
 from lakesift.spec import RECALL_FEED, FeedSpec
 
 
@@ -46,6 +46,7 @@ class Journal:
         self.plan_schema = ", ".join(["change string", "number long", *parts])
         self._append("plans", [], self.plan_schema)
         self._append("applied", [], "change string")
+        self._append("quarantines", [], "change string, path string")
 
     def _append(self, name: str, rows: list[tuple], schema: str) -> None:
         self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{self.root}/{name}")
@@ -71,16 +72,27 @@ class Journal:
         for change in dict.fromkeys(r.change for r in pending):
             self._apply(change, [tuple(r)[2:] for r in pending if r.change == change])
 
-    def replace(self, rows: DataFrame, partitions: list[tuple[int, int]], extras: dict[str, DataFrame] | None = None) -> str:
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: list[tuple[int, int]],
+        extras: dict[str, DataFrame] | None = None,
+        quarantine: tuple[str, DataFrame] | None = None,
+    ) -> str:
         """Make ``rows`` all that the listed year-month partitions hold, and return the change's name.
 
         ``extras`` are tables stored with the change, which count once it is applied.
+        ``quarantine`` is the path of the quarantine table and all it holds from now on.
         A partition without rows is removed. An empty list changes no partition.
         """
         change = uuid.uuid4().hex
         rows.write.parquet(self.folder(change, "rows"))
         for kind, table in (extras or {}).items():
             table.write.parquet(self.folder(change, kind))
+        if quarantine:
+            path, rejects = quarantine
+            rejects.write.parquet(self.folder(change, "quarantine"))
+            self._append("quarantines", [(change, path)], "change string, path string")
         number = self._plans().agg(F.coalesce(F.max("number"), F.lit(0))).first()[0] + 1
         planned = partitions or [(None,) * len(self.spec.partition_columns)]
         self._append("plans", [(change, number, *p) for p in planned], self.plan_schema)
@@ -100,6 +112,10 @@ class Journal:
         if emptied:
             clear_partitions(self.spark, self.table_path, emptied, self.spec)
         self.after_step("replaced")
+        quarantines = self.spark.read.schema("change string, path string").parquet(f"{self.root}/quarantines")
+        for _, path in quarantines.where(F.col("change") == change).collect():
+            rejects = self.spark.read.schema(self.spec.quarantine_schema()).parquet(self.folder(change, "quarantine"))
+            write_quarantine(rejects, path, self.spec)
         self._append("applied", [(change,)], "change string")
         self.after_step("applied")
 

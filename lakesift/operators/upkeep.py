@@ -6,13 +6,13 @@ stops at any point is completed by the next one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesift.operators.journal import Journal, stored_partitions
 from lakesift.operators.merge import touched_versions
-from lakesift.operators.quality import latest_versions
-from lakesift.sources.lake import partition_files, read_curated, stored
+from lakesift.operators.quality import ERROR, ROW_ID, latest_versions, with_file_places
+from lakesift.sources.lake import partition_files, read_curated, read_quarantine, stored
 from lakesift.spec import RECALL_FEED, FeedSpec
 
 #: Several files that are smaller than this on average are merged.
@@ -56,6 +56,36 @@ def maintain_curated(
     return partitions
 
 
+def withdraw_files(
+    spark: SparkSession, journal: Journal, quarantine_path: str, faulty: Column, spec: FeedSpec = RECALL_FEED
+) -> list[tuple[int, int]]:
+    """Take the rows of faulty files out of both tables, and return the curated partitions changed.
+
+    ``faulty`` says of a row, mostly by its ``source_file``, whether it goes.
+    A recall whose current version goes falls back to the best of its
+    superseded versions, which leaves the quarantine; one without any
+    disappears. Both tables change together, and a second run changes nothing.
+    """
+    journal.finish()
+    key, cols = list(spec.key), spec.curated_columns
+    goes = F.coalesce(faulty, F.lit(False))
+    table = read_curated(spark, journal.table_path, spec)
+    # Row ids tell the copy that becomes current from equal ones that stay.
+    rejects = with_file_places(read_quarantine(spark, quarantine_path, spec))
+    gone = stored(table.where(goes).select(*key, *spec.partition_columns), "withdrawn-rows")
+    if gone.isEmpty() and rejects.where(goes).isEmpty():
+        return []
+    superseded = rejects.where(~goes & (F.col(ERROR) == spec.duplicate_label))
+    heirs = superseded.join(gone.select(*key).distinct(), key, "left_semi").select(*cols, ROW_ID)
+    current = stored(latest_versions(heirs, spec), "current-again")
+    changed = gone.select(*spec.partition_columns).unionByName(current.select(*spec.partition_columns)).distinct()
+    partitions = sorted(tuple(r) for r in changed.collect())
+    rows = stored_partitions(table, partitions, spec).where(~goes).select(*cols).unionByName(current.drop(ROW_ID))
+    left = rejects.where(~goes).join(current.select(ROW_ID), ROW_ID, "left_anti").select(*spec.quarantine_columns)
+    journal.replace(rows, partitions, quarantine=(quarantine_path, left))
+    return partitions
+
+
 def report_totals(curated: DataFrame) -> DataFrame:
     """(report, label, recall_count) for every group of the four counting reports."""
     month = F.format_string("%04d-%02d", "report_year", "report_month")

@@ -7,11 +7,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from lakesift.operators.curate import curate_records
 from lakesift.operators.journal import Journal
-from lakesift.operators.quality import latest_versions
-from lakesift.operators.upkeep import maintain_curated, merge_with_totals, report_totals
+from lakesift.operators.quality import classify, latest_versions
+from lakesift.operators.upkeep import maintain_curated, merge_with_totals, report_totals, withdraw_files
 from lakesift.sources import lake
-from lakesift.sources.tables import curated_recalls
+from lakesift.sources.landing import date_folder
+from lakesift.sources.tables import curated_recalls, recall_records
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -59,6 +61,30 @@ def test_maintenance_loses_no_row_when_stopped(spark, table, step):
     assert maintain_curated(spark, Journal(spark, path, log)) == []
 
 
+@pytest.mark.parametrize("step", ["planned", "replaced", None])
+def test_withdrawn_files_leave_both_tables(spark, odd_dir, step):
+    """The tables are as if the withdrawn files had never landed, also when the first run stops midway."""
+    folder = lake.work_folder(spark, "test-withdrawal")
+    path, rejected, log = f"{folder}/curated", f"{folder}/quarantine", f"{folder}/journal"
+    rows = curate_records(recall_records(spark, odd_dir), "2024-01-01").where("report_date IS NULL OR report_year IN (2022, 2023)")
+    rows = lake.stored(rows, "rows")
+    valid, rejects = classify(rows)
+    lake.write_curated(valid, path)
+    lake.write_quarantine(rejects, rejected)
+    faulty = F.year(date_folder(F.col("source_file"))) == 2023
+    if step:
+        with pytest.raises(Stopped):
+            withdraw_files(spark, Journal(spark, path, log, after_step=stop_at(step)), rejected, faulty)
+    changed = withdraw_files(spark, Journal(spark, path, log), rejected, faulty)
+    assert bool(changed) == (step is None)
+    kept, left = classify(rows.where(~F.coalesce(faulty, F.lit(False))))
+    assert kept.join(valid, ["event_id", "recall_number", "source_file"], "left_anti").count() > 0
+    assert_same_rows(spark_rows(lake.read_curated(spark, path)), spark_rows(kept))
+    found = lake.read_quarantine(spark, rejected)
+    assert_same_rows(spark_rows(found), spark_rows(left.select(*found.columns)))
+    assert withdraw_files(spark, Journal(spark, path, log), rejected, faulty) == []
+
+
 def test_totals_equal_a_recount_after_every_merge(spark, table):
     path, log = f"{table}/curated", f"{table}/journal"
     rows = lake.stored(latest_versions(lake.read_curated(spark, path)), "rows")
