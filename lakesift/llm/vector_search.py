@@ -2,31 +2,35 @@
 
 Vectors are dealt into shards, and each shard gets a ball tree: every node
 knows the centre and the radius of its vectors, which bound the inner
-product a query can reach below it. A query visits a shard's nodes in the
-order of that bound and stops when the bound falls below its k-th best
-score so far.
-
-Queries are searched in blocks. Each block first meets one shard; the k-th
-scores found there are shared with its searches of all other shards, which
-run side by side and start with a high bar. Results are exact: the bound
-only skips nodes that can't hold a better score.
+product a query can reach below it. A query leaves out every node whose
+bound lies below its k-th best score so far.
+
+Each query first meets its own shard; the k-th score found there is passed
+on to its searches of all other shards, which run side by side and start
+with a high bar. Results are exact: the bound only skips nodes that can't
+hold a better score.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakesift.llm.tables import read_table, stored
 
-SHARD_ROWS = 8192
+#: Rows of a shard in large tables, and the least that are worth a shard of their own.
+SHARD_ROWS = 65536
+LEAST_ROWS = 4096
+FEW_SHARDS = 32
+#: Queries that a task searches at once.
 BLOCK_ROWS = 1024
-LEAF_ROWS = 64
+LEAF_ROWS = 512
 TOP = 5
 #: Scale of the integer components.
 SCALE = 256
@@ -67,75 +71,94 @@ class BallTree:
             return node
 
         grow(0, len(ids))
-        self.ids, self.vectors = ids[self.order], vectors[self.order]
+        self.ids, self.vectors, self.floats = ids[self.order], vectors[self.order], floats[self.order]
         self.centres, self.radii = np.array(centres), np.array(radii)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, bars: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
-        """(query id, row id, score) of each query's k best rows among those that reach its bar."""
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, bars: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query ids, row ids, scores) of each query's k best rows among those that reach its bar."""
         floats = queries.astype(np.float64)
         reach = floats @ self.centres.T + np.linalg.norm(floats, axis=1)[:, None] * self.radii
         reach += 1 + 1e-9 * np.abs(reach)  # more than any rounding error
-        for query_id, query, bound, bar in zip(query_ids, queries, reach, bars, strict=True):
-            best: list[tuple[int, int]] = []  # (score, -id), the worst first
-            waiting = [(-bound[0], 0)]
-            while waiting:
-                most, node = heapq.heappop(waiting)
-                if -most < bar:
-                    break
-                begin, end, left, right = self.nodes[node]
-                if left >= 0:
-                    for child in (left, right):
-                        if bound[child] >= bar:
-                            heapq.heappush(waiting, (-bound[child], child))
-                    continue
-                scores = self.vectors[begin:end] @ query
-                for i in np.flatnonzero(scores >= bar):
-                    row = (int(scores[i]), -int(self.ids[begin + i]))
-                    if -row[1] == query_id:
-                        continue
-                    if len(best) < k:
-                        heapq.heappush(best, row)
-                    elif row > best[0]:
-                        heapq.heapreplace(best, row)
-                if len(best) == k:
-                    bar = max(bar, best[0][0])
-            yield from ((int(query_id), -row, score) for score, row in best)
+        # Floating-point products are much faster, and exact below 2^53.
+        exact = np.abs(self.floats).max() * np.abs(floats).max() * floats.shape[1] < 1 << 53
+        rows, asked = (self.floats, floats) if exact else (self.vectors, queries)
+        bars = bars.copy()
+        at, ids, best = (np.zeros(0, np.int64) for _ in range(3))  # the k best so far, by query and rank
+        waiting = [(0, np.arange(len(queries)))]
+        while waiting:
+            node, asking = waiting.pop()
+            asking = asking[reach[asking, node] >= bars[asking]]
+            if not len(asking):
+                continue
+            begin, end, left, right = self.nodes[node]
+            if left >= 0:
+                near = reach[asking, left].sum() > reach[asking, right].sum()
+                waiting += ((right, asking), (left, asking)) if near else ((left, asking), (right, asking))
+                continue
+            scores = asked[asking] @ rows[begin:end].T
+            if end - begin > k and (bars[asking] == LOWEST).any():
+                # At least k rows other than the query itself reach this score.
+                bars[asking] = np.maximum(bars[asking], np.partition(scores, -k - 1, axis=1)[:, -k - 1].astype(np.int64))
+            i, j = np.nonzero(scores >= bars[asking][:, None])
+            other = self.ids[begin + j] != query_ids[asking[i]]
+            i, j = i[other], j[other]
+            if not len(i):
+                continue
+            at, ids = np.concatenate([at, asking[i]]), np.concatenate([ids, self.ids[begin + j]])
+            best = np.concatenate([best, scores[i, j].astype(np.int64)])
+            order = np.lexsort((ids, -best, at))
+            at, ids, best = at[order], ids[order], best[order]
+            rank = np.arange(len(at)) - np.searchsorted(at, at)
+            last = rank == k - 1
+            bars[at[last]] = np.maximum(bars[at[last]], best[last])
+            at, ids, best = at[rank < k], ids[rank < k], best[rank < k]
+        return query_ids[at], ids, best
 
 
-def _packed(rows: DataFrame, group: str, width: int) -> DataFrame:
-    """One row per group: its ids and vectors as bytes, shorter vectors filled up with zeros."""
-
-    def pack(part: pd.DataFrame) -> pd.DataFrame:
-        vectors = np.zeros((len(part), width), np.int64)
-        for i, v in enumerate(part["v"]):
-            vectors[i, : len(v)] = v
-        return pd.DataFrame({group: part[group].iloc[:1], "ids": [part["id"].to_numpy(np.int64).tobytes()], "vectors": [vectors.tobytes()]})
+LOWEST = -(1 << 62)
 
-    return rows.groupBy(group).applyInPandas(pack, f"{group} long, ids binary, vectors binary")
 
+def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """The vectors as rows of a matrix, shorter ones filled up with zeros."""
+    out = np.zeros((len(vectors), width), np.int64)
+    out[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+    return out
 
-LOWEST = -(1 << 62)
 
+def _searched(rows: DataFrame, queries: DataFrame, n_shards: int, width: int, k: int) -> DataFrame:
+    """(query_id, vec_id, score): search of each query in its ``shard`` of the rows, for scores that reach its ``bar``.
 
-def _searched(pairs: DataFrame, width: int, k: int) -> DataFrame:
-    """Search of each row's block of queries in its shard; ``bars`` has the scores to reach."""
+    A shard's rows come first, then its queries one after the other, so a task holds one shard at a time.
+    """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shard, tree = None, None
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, waiting, tree = None, [], None
         for batch in batches:
-            for row in batch.itertuples():
-                if row.shard != shard:
-                    shard = row.shard
-                    tree = BallTree(np.frombuffer(row.ids, np.int64), np.frombuffer(row.vectors, np.int64).reshape(-1, width))
-                query_ids = np.frombuffer(row.query_ids, np.int64)
-                queries = np.frombuffer(row.queries, np.int64).reshape(-1, width)
-                known = {b["query_id"]: b["bar"] for b in row.bars} if row.bars is not None else {}
-                bars = np.array([known.get(q, LOWEST) for q in query_ids.tolist()], np.int64)
-                found = list(tree.search(query_ids, queries, bars, k))
-                yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+            shards, asks = batch.column("shard").to_numpy(), batch.column("bar").is_valid().to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((shards[1:] != shards[:-1]) | (asks[1:] != asks[:-1])) + 1
+            for begin, end in pairwise([0, *cuts.tolist(), len(shards)]):
+                if begin == end:
+                    continue
+                part = batch.slice(begin, end - begin)
+                own = part.column("id").to_numpy(), _matrix(part.column("v"), width)
+                if shards[begin] != shard:
+                    shard, waiting, tree = shards[begin], [], None
+                if not asks[begin]:
+                    waiting.append(own)
+                    continue
+                if waiting:
+                    ids, vectors = zip(*waiting, strict=True)
+                    tree, waiting = BallTree(np.concatenate(ids), np.concatenate(vectors)), []
+                bars = part.column("bar").to_numpy()
+                for i in range(0, len(bars) if tree else 0, BLOCK_ROWS):
+                    block = slice(i, i + BLOCK_ROWS)
+                    found = tree.search(own[0][block], own[1][block], bars[block], k)
+                    yield pa.record_batch([pa.array(c) for c in found], ["query_id", "vec_id", "score"])
 
-    # Small batches, since a row holds a whole shard.
-    return pairs.repartition("shard", "block").sortWithinPartitions("shard").mapInPandas(run, "query_id long, vec_id long, score long")
+    nothing = F.lit(None).cast("bigint").alias("bar")
+    both = rows.select("shard", nothing, "id", "v").unionByName(queries.select("shard", "bar", "id", "v"))
+    dealt = both.repartitionById(n_shards, F.col("shard").cast("int")).sortWithinPartitions("shard", F.col("bar").isNotNull())
+    return dealt.mapInArrow(run, "query_id long, vec_id long, score long")
 
 
 def top_matches(rows: DataFrame, id_col: str, vector_col: str, is_query: Column, k: int = TOP) -> DataFrame:
@@ -151,25 +174,19 @@ def top_matches(rows: DataFrame, id_col: str, vector_col: str, is_query: Column,
     own = rows.select(F.col(id_col).cast("bigint").alias("id"), quantized(vector_col).alias("v"), is_query.alias("q"))
     own = own.where("id IS NOT NULL AND v IS NOT NULL").groupBy("id").agg(F.max("v").alias("v"), F.first("q").alias("q"))
     own = stored(own, "vectors")
-    total, width, asked = own.agg(F.count(F.lit(1)), F.max(F.size("v")), F.count_if("q")).first()
-    width = max(width or 0, 1)
-    n_shards, n_blocks = -(-total // SHARD_ROWS) or 1, -(-asked // BLOCK_ROWS) or 1
-    dealt = F.xxhash64("id")
-    shards = stored(_packed(own.withColumn("shard", F.pmod(dealt, F.lit(n_shards))), "shard", width), "shards")
-    blocks = _packed(own.where("q").withColumn("block", F.pmod(dealt, F.lit(n_blocks))), "block", width)
-    blocks = stored(blocks.withColumnsRenamed({"ids": "query_ids", "vectors": "queries"}), "query-blocks")
-    home = F.pmod("block", F.lit(n_shards))
-    nothing = F.lit(None).cast("array<struct<query_id:bigint,bar:bigint>>")
-    first = _searched(blocks.withColumns({"shard": home, "bars": nothing}).join(shards, "shard"), width, k)
-    first = stored(first, "first-matches")
+    total, width = own.agg(F.count(F.lit(1)), F.max(F.size("v"))).first()
+    # Small tables are cut finer, so that all cores have a shard.
+    n_shards = max(-(-total // SHARD_ROWS), min(-(-total // LEAST_ROWS), FEW_SHARDS), 1)
+    own = own.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)))
+    queries = own.where("q")
+    search = partial(_searched, own, n_shards=n_shards, width=max(width or 0, 1), k=k)
+    first = stored(search(queries.withColumn("bar", F.lit(LOWEST))), "first-matches")
     # Only a full list of k has a k-th score that others must reach.
-    bars = first.groupBy("query_id").agg(F.min("score").alias("bar"), F.count(F.lit(1)).alias("n")).where(F.col("n") == k)
-    bars = bars.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)).alias("block")).agg(
-        F.collect_list(F.struct("query_id", "bar")).alias("bars")
-    )
-    others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.lit(n_shards - 1).cast("bigint")), lambda s: s != home)
-    rest = blocks.join(bars, "block", "left").withColumn("shard", F.explode(others)).join(shards, "shard")
-    found = first.unionByName(_searched(rest, width, k))
+    bars = first.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count(F.lit(1)) == k, F.min("score")).alias("bar"))
+    # Merged, since one side or the other would be sent whole to every executor while its files are small.
+    known = queries.hint("merge").join(bars, "id", "left").withColumn("bar", F.coalesce("bar", F.lit(LOWEST)))
+    others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.lit(n_shards - 1).cast("bigint")), lambda s: s != F.col("shard"))
+    found = first.unionByName(search(known.withColumn("shard", F.explode(others))))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -187,6 +187,13 @@ def test_vector_search(spark):
     assert vector_search.top_matches(rows.limit(0), "vec_id", "embedding", F.lit(True)).count() == 0
 
 
+def test_vector_search_sends_no_vectors_through_the_driver(spark):
+    rows = spark.range(9000).selectExpr("id AS vec_id", "array(sin(id), cos(id), sin(7 * id)) AS embedding")
+    found = vector_search.top_matches(rows, "vec_id", "embedding", F.col("vec_id") % 50 == 0)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 180 * 5
+
+
 def test_licenses(spark):
     text = f"{prose(50)}\nLicensed under the  Apache\nLicense, version 1.1. {prose(50)} released under the MIT license"
     rows = spark.createDataFrame([(1, text), (2, "the license under"), (3, None)], "doc_id int, text string")
