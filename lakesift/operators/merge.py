@@ -10,8 +10,9 @@ overwrite); a partition left without rows is cleared by a static-partition
 overwrite with no rows, so Spark itself removes its files. The set of
 changed partitions is bounded by the calendar (one entry per year-month),
 so it is safe to bring to the driver. New partition contents are
-checkpointed before the write, because a job may not read and overwrite the
-same files at once. Merging the same batch again changes nothing.
+stored before the write, because a job may not read and overwrite the
+same files at once. The batch and its keys' rows are stored once, so that no
+step computes them again. Merging the same batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -60,6 +61,21 @@ def changed_rows(target: DataFrame, batch: DataFrame, spec: FeedSpec = RECALL_FE
     return before.exceptAll(after), after.exceptAll(before)
 
 
+def changed_partitions(before: DataFrame, after: DataFrame, spec: FeedSpec = RECALL_FEED) -> list[tuple[int, int]]:
+    """Partitions in which the two tables differ, copies counted; bounded by the calendar.
+
+    The rows of a key are compared by a hash of all their values, so whole rows aren't shuffled.
+    """
+    cols, parts = spec.curated_columns, spec.partition_columns
+    # The hash leaves nulls out, so it has to be told where they are.
+    content = F.xxhash64(*cols, *[F.col(c).isNull() for c in cols]).alias("_content")
+    tagged = before.select(*spec.key, *parts, content, F.lit(-1).alias("_n")).unionByName(
+        after.select(*spec.key, *parts, content, F.lit(1).alias("_n"))
+    )
+    changed = tagged.groupBy(*spec.key, *parts, "_content").agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    return [tuple(r) for r in changed.select(*parts).distinct().collect()]
+
+
 def merge_into_curated(
     spark: SparkSession, batch: DataFrame, table_path: str, spec: FeedSpec = RECALL_FEED
 ) -> list[tuple[int, int]]:
@@ -67,26 +83,22 @@ def merge_into_curated(
 
     Returns the year-month partitions that were rewritten or cleared.
     """
-    from lakesift.sources.lake import ensure_checkpoint_dir, read_curated, write_curated
+    from lakesift.sources.lake import read_curated, stored, write_curated
 
-    ensure_checkpoint_dir(spark)
     parts = list(spec.partition_columns)
     cols = spec.curated_columns
     target = read_curated(spark, table_path, spec)
-    keys = batch.select(*spec.key).distinct()
-    before, after = touched_versions(target, batch, spec)
-    # The winners of the touched keys, computed once and pinned: the change
-    # set and the new partition contents are both derived from them.
-    after = after.checkpoint(eager=True)
-    removed, added = before.exceptAll(after), after.exceptAll(before)
-    changed = removed.select(*parts).unionByName(added.select(*parts)).distinct().collect()
-    changed = [tuple(r) for r in changed]
+    batch = stored(batch.select(*cols), "batch-winners")
+    before = stored(touched_versions(target, batch, spec)[0], "touched-rows")
+    after = stored(latest_versions(before.unionByName(batch), spec), "touched-winners")
+    changed = changed_partitions(before, after, spec)
     if not changed:
         return []
     # A filter on folder columns alone, so other months' files are not read.
     in_changed = F.struct(*parts).isin([F.struct(*[F.lit(v).alias(c) for c, v in zip(parts, month)]) for month in changed])
+    keys = batch.select(*spec.key).distinct()
     untouched = target.where(in_changed).join(keys, list(spec.key), "left_anti").select(*cols)
-    new_content = untouched.unionByName(after.where(in_changed)).checkpoint(eager=True)
+    new_content = stored(untouched.unionByName(after.where(in_changed)), "merged-partitions")
     filled = {tuple(r) for r in new_content.select(*parts).distinct().collect()}
     write_curated(new_content, table_path, spec)
     emptied = [p for p in changed if p not in filled]
