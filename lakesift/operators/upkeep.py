@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesift.operators.journal import Journal, stored_partitions
-from lakesift.operators.merge import touched_versions
+from lakesift.operators.merge import changed_partitions, touched_versions
 from lakesift.operators.quality import ERROR, ROW_ID, latest_versions, with_file_places
 from lakesift.sources.lake import partition_files, read_curated, read_quarantine, stored
 from lakesift.spec import RECALL_FEED, FeedSpec
@@ -19,14 +19,6 @@ from lakesift.spec import RECALL_FEED, FeedSpec
 SMALL_FILE_BYTES = 16 << 20
 
 
-def _changed_partitions(before: DataFrame, after: DataFrame, spec: FeedSpec) -> list[tuple[int, int]]:
-    """Partitions in which the two tables differ, copies counted; bounded by the calendar."""
-    cols = spec.curated_columns
-    tagged = before.select(*cols, F.lit(-1).alias("_n")).unionByName(after.select(*cols, F.lit(1).alias("_n")))
-    changed = tagged.groupBy(*cols).agg(F.sum("_n").alias("_n")).where("_n <> 0")
-    return [tuple(r) for r in changed.select(*spec.partition_columns).distinct().collect()]
-
-
 def _without_keys(table: DataFrame, keys: DataFrame, partitions: list[tuple[int, int]], spec: FeedSpec) -> DataFrame:
     return stored_partitions(table, partitions, spec).join(keys, list(spec.key), "left_anti").select(*spec.curated_columns)
 
@@ -49,7 +41,7 @@ def maintain_curated(
     files = partition_files(spark, journal.table_path, spec)
     small = files.where((F.col("file_count") > 1) & (F.col("total_bytes") < F.col("file_count") * small_file_bytes))
     small = {tuple(r) for r in small.select(*spec.partition_columns).collect()}
-    partitions = sorted(small.union(_changed_partitions(rivals, kept, spec)))
+    partitions = sorted(small.union(changed_partitions(rivals, kept, spec)))
     if partitions:
         rows = _without_keys(table, repeated, partitions, spec).unionByName(stored_partitions(kept, partitions, spec))
         journal.replace(rows, partitions)
@@ -115,11 +107,12 @@ def merge_with_totals(spark: SparkSession, journal: Journal, batch: DataFrame, s
     if journal.latest() is None:
         journal.replace(table.limit(0), [], {"totals": report_totals(table)})
     totals = spark.read.parquet(journal.folder(journal.latest(), "totals"))
-    before, after = (stored(part, "touched-keys") for part in touched_versions(table, batch, spec))
+    before = stored(touched_versions(table, batch, spec)[0], "touched-rows")
+    after = stored(latest_versions(before.unionByName(batch.select(*spec.curated_columns)), spec), "touched-winners")
     lost = report_totals(before).withColumn("recall_count", -F.col("recall_count"))
     summed = totals.unionByName(lost).unionByName(report_totals(after)).groupBy("report", "label")
     corrected = summed.agg(F.sum("recall_count").alias("recall_count")).where("recall_count <> 0")
-    partitions = _changed_partitions(before, after, spec)
+    partitions = changed_partitions(before, after, spec)
     keys = batch.select(*spec.key).distinct()
     rows = _without_keys(table, keys, partitions, spec).unionByName(stored_partitions(after, partitions, spec))
     change = journal.replace(rows, partitions, {"totals": corrected})
