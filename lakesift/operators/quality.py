@@ -101,10 +101,10 @@ def classify(df: DataFrame, spec: FeedSpec = RECALL_FEED) -> tuple[DataFrame, Da
 
     ``valid`` has the input columns; ``quarantine`` adds ``validation_error``
     and holds rule failures plus every superseded version, exact repeats
-    included.
+    included. The winners are stored, since both tables need them.
     """
     rows = with_row_ids(df)
-    valid = valid_rows(rows, spec)
+    valid = stored(valid_rows(rows, spec), "valid-rows")
     others = validate(rows, spec).join(valid.select(ROW_ID), ROW_ID, "left_anti")
     reason = F.coalesce(ERROR, F.lit(spec.duplicate_label))
     return valid.drop(ROW_ID), others.withColumn(ERROR, reason).drop(ROW_ID)

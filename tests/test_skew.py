@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-from lakesift.operators.quality import classify_labelled
+from lakesift.operators.quality import classify, classify_labelled
 from lakesift.spec import RECALL_FEED
 
 COLS = RECALL_FEED.curated_columns
@@ -70,3 +70,13 @@ def test_large_copy_groups_keep_every_row(spark):
     assert got[winner + (RECALL_FEED.duplicate_label,)] == 2 * many + 2
     assert got[older + (RECALL_FEED.duplicate_label,)] == many + 1
     assert got[other + (None,)] == 1
+
+
+def test_both_tables_rank_the_versions_once(spark):
+    """The quarantine is told from the stored winners, so versions aren't ranked and shuffled again for it."""
+    rows = [_row("E1", "D-1", day, None, f"f{day}.json", "Ongoing") for day in (1, 2, 3)]
+    valid, quarantine = classify(spark.createDataFrame(rows, RECALL_FEED.curated_schema()))
+    for table in (valid, quarantine):
+        assert "Window" not in table._jdf.queryExecution().executedPlan().toString()
+    assert [r.source_file for r in valid.collect()] == ["f3.json"]
+    assert sorted(r.source_file for r in quarantine.collect()) == ["f1.json", "f2.json"]
