@@ -23,7 +23,7 @@ def _col(c) -> Column:
 
 def trim_spaces(c) -> Column:
     """Remove leading and trailing U+0020 spaces only (tabs and no-break spaces stay)."""
-    return F.btrim(_col(c), F.lit(" "))
+    return F.trim(_col(c))
 
 
 def null_if_blank(c, sentinels=DEFAULT_SENTINELS) -> Column:
@@ -54,8 +54,12 @@ def parse_compact_date(c, fmt: str = "yyyyMMdd") -> Column:
 
 
 def clean_compact_date(c, sentinels=DEFAULT_SENTINELS) -> Column:
-    """Clean as text, then parse as a compact date."""
-    return parse_compact_date(null_if_blank(c, sentinels))
+    """Clean as text, then parse as a compact date.
+
+    Only sentinels of eight digits are looked for, since no other could be read as a date.
+    Less generated code lets the JVM compile the whole projection.
+    """
+    return parse_compact_date(null_if_blank(c, [s for s in sentinels if re.fullmatch("[0-9]{8}", s)]))
 
 
 def parse_iso_date(c) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from lakesift.functions.cleaning import (
     truncate_text,
     utc_date,
 )
+from lakesift.operators.curate import curate_records
+from lakesift.sources.tables import recall_records
 
 
 def _one(spark, values, ddl, fn):
@@ -62,3 +65,14 @@ def test_utc_date_ignores_session_time_zone(spark):
     ts = dt.datetime(2024, 1, 1, 23, 30, tzinfo=dt.timezone.utc)
     df = spark.createDataFrame([(ts,)], "t timestamp")
     assert df.select(utc_date("t")).first()[0] == dt.date(2024, 1, 1)
+
+
+def test_cleaning_is_small_enough_for_the_jvm_to_compile(spark, sf0001, capsys):
+    curate_records(recall_records(spark, sf0001), "2024-01-01").explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM only interprets methods of more bytes
+
+
+def test_eight_digit_sentinels_are_no_dates(spark):
+    got = _one(spark, ["19000101", " 20200102 "], "string", lambda c: clean_compact_date(c, ("", "19000101")))
+    assert got == [None, dt.date(2020, 1, 2)]
