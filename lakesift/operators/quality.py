@@ -9,17 +9,20 @@ event covers a tenth of the feed). The winner per key is therefore taken
 with a ``row_number() = 1`` filter, which Spark plans as a partial
 ``WindowGroupLimit`` before the shuffle: each map task keeps only its best
 row per key, so a hot key reaches the reducer as one row per map task.
-The other rows are those whose row id is no winner's: an anti join on the
-id alone, which spreads the rows of any key, exact copies included, evenly
-over all tasks. Ids must be the same whenever the rows are read. Rows
-straight from Parquet files have their file and place; others are numbered and
-written once.
+The other rows are those whose row id is no winner's. The winners' ids are
+kept as bitmaps, one bit a row, which are small enough to be sent to all tasks
+up to some eighty million rows, so that the other rows aren't shuffled at all. Beyond
+that, rows and bitmaps meet by id, which spreads the rows of any key, exact
+copies included, evenly over all tasks. Ids must be the same whenever the rows
+are read. Rows straight from Parquet files have their file and place; others are
+numbered and written once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakesift.sources.lake import stored
 from lakesift.spec import RECALL_FEED, FeedSpec
@@ -91,6 +94,20 @@ def with_row_ids(df: DataFrame) -> DataFrame:
     return df if ROW_ID in df.columns else stored(df.withColumn(ROW_ID, F.monotonically_increasing_id()), "numbered-rows")
 
 
+def without_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``rows`` whose row ids are not among those of ``chosen``."""
+    in_files = isinstance(rows.schema[ROW_ID].dataType, T.StructType)
+    number = F.col(f"{ROW_ID}.row_index") if in_files else F.col(ROW_ID)
+    where = {"_file": F.col(f"{ROW_ID}.file_path") if in_files else F.lit(""), "_bucket": F.bitmap_bucket_number(number)}
+    place = F.bitmap_bit_position(number)
+    bitmaps = chosen.select(ROW_ID).withColumns(where).groupBy(*where).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    # Stored first: the join then knows how small they are before it would shuffle the rows.
+    met = rows.withColumns(where).join(stored(bitmaps, "row-bitmaps"), list(where), "left")
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    taken = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    return met.where(~taken).drop(*where, "_bits")
+
+
 def valid_rows(df: DataFrame, spec: FeedSpec = RECALL_FEED) -> DataFrame:
     """The newest version of every key among the rows that pass all rules."""
     return latest_versions(df.where(rule_label(spec).isNull()), spec)
@@ -105,7 +122,7 @@ def classify(df: DataFrame, spec: FeedSpec = RECALL_FEED) -> tuple[DataFrame, Da
     """
     rows = with_row_ids(df)
     valid = stored(valid_rows(rows, spec), "valid-rows")
-    others = validate(rows, spec).join(valid.select(ROW_ID), ROW_ID, "left_anti")
+    others = validate(without_rows(rows, valid), spec)
     reason = F.coalesce(ERROR, F.lit(spec.duplicate_label))
     return valid.drop(ROW_ID), others.withColumn(ERROR, reason).drop(ROW_ID)
 

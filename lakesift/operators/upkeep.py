@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakesift.operators.journal import Journal, stored_partitions
 from lakesift.operators.merge import changed_partitions, touched_versions
-from lakesift.operators.quality import ERROR, ROW_ID, latest_versions, with_file_places
+from lakesift.operators.quality import ERROR, ROW_ID, latest_versions, with_file_places, without_rows
 from lakesift.sources.lake import partition_files, read_curated, read_quarantine, stored
 from lakesift.spec import RECALL_FEED, FeedSpec
 
@@ -73,7 +73,7 @@ def withdraw_files(
     changed = gone.select(*spec.partition_columns).unionByName(current.select(*spec.partition_columns)).distinct()
     partitions = sorted(tuple(r) for r in changed.collect())
     rows = stored_partitions(table, partitions, spec).where(~goes).select(*cols).unionByName(current.drop(ROW_ID))
-    left = rejects.where(~goes).join(current.select(ROW_ID), ROW_ID, "left_anti").select(*spec.quarantine_columns)
+    left = without_rows(rejects.where(~goes), current).select(*spec.quarantine_columns)
     journal.replace(rows, partitions, quarantine=(quarantine_path, left))
     return partitions
 

@@ -80,3 +80,23 @@ def test_both_tables_rank_the_versions_once(spark):
         assert "Window" not in table._jdf.queryExecution().executedPlan().toString()
     assert [r.source_file for r in valid.collect()] == ["f3.json"]
     assert sorted(r.source_file for r in quarantine.collect()) == ["f1.json", "f2.json"]
+
+
+def test_many_winners_do_not_make_the_rejects_shuffle(spark):
+    schema = RECALL_FEED.curated_schema()
+    values = {"event_id": "CAST(id DIV 2 AS STRING)", "recall_number": "'D-1'", "source_file": "CAST(id % 2 AS STRING)",
+              "report_date": "DATE'2020-01-01'", "ingest_date": "DATE'2024-01-01'", "report_year": "2020", "report_month": "1"}
+    n = 80_000  # more than two bitmaps hold
+    rows = spark.range(0, n, 1, 1).selectExpr(*[f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # less than the winners' ids take
+    try:
+        _, rejects = classify(rows)
+        plan = rejects._jdf.queryExecution().executedPlan().toString()
+        found = rejects.agg({"*": "count", "source_file": "max", "validation_error": "min"}).first()
+        keys = rejects.select("event_id").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning" not in plan
+    assert sorted(map(str, found)) == sorted([str(n // 2), "0", "duplicate_event_recall"])
+    assert keys == n // 2
