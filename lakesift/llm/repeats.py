@@ -18,7 +18,8 @@ by its anchor, the short substring with the smallest hash.
 
 Buckets are grouped minimums with map-side combine, and what is joined back
 to them is stored first, so that adaptive execution can split hot ones. Each
-step's shuffle files are deleted as soon as its result is written.
+step's shuffle files are deleted as soon as its result is written, and each
+intermediate table once no later step reads it.
 """
 
 from __future__ import annotations
@@ -32,13 +33,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesift.llm.tables import read_table, shuffles_deleted, stored
+from lakesift.llm.tables import Workspace, read_table, shuffles_deleted, stored
 
 LENGTH = 50
 #: Anchor lengths in turn. Short ones make few runs, long ones few ties; the last decides every string.
 ANCHORS = (24, 40, LENGTH)
 #: Strings hashed at a time, which bounds the memory a very long text takes.
 BLOCK = 1 << 18
+#: A span of strings is one number: the first string's place, then in so many bits how many there are, at most ``BLOCK``.
+SPAN_BITS = 20
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -107,67 +110,78 @@ def _bytes(text: pa.Scalar) -> np.ndarray:
     return np.frombuffer((text.as_py() or "").encode(), np.uint8)
 
 
-def _emit(key: pa.Scalar, columns: tuple[np.ndarray, ...], names: list[str]) -> pa.RecordBatch:
-    ids = pa.repeat(key, len(columns[0]))
-    return pa.record_batch([ids, *(pa.array(c) for c in columns)], ["doc", *names])
-
-
-def _together(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fewer, larger batches."""
-    waiting, rows = [], 0
-    for part in parts:
-        waiting.append(part)
-        rows += part.num_rows
-        if rows >= 1 << 16:
-            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
-            waiting, rows = [], 0
-    if waiting:
-        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
-
-
 def _covered(spans: pa.Scalar, places: int, more: int = 0) -> np.ndarray:
-    """Which places lie in the given (first, n), each ``more`` places longer."""
+    """Which places lie in the given spans, each ``more`` places longer."""
     marks = np.zeros(places + 1, np.int64)
     if spans.is_valid and len(spans.values):
-        first, n = (c.to_numpy() for c in spans.values.flatten())
+        packed = spans.values.to_numpy()
+        first, n = packed >> SPAN_BITS, packed & ((1 << SPAN_BITS) - 1)
         np.add.at(marks, first, 1)
         np.add.at(marks, first + n + more, -1)
     return np.cumsum(marks[:-1]) > 0
 
 
-def _runs(rows: DataFrame, kind: str, size: int) -> DataFrame:
-    """Runs of all strings of (doc, text), or of those that (doc, text, open) names."""
+def open_runs(data: np.ndarray, spans: pa.Scalar, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The runs of the strings that ``spans`` names, hashing only the bytes of these strings."""
+    places = np.flatnonzero(_covered(spans, len(data), LENGTH - 1))
+    wanted = _covered(spans, len(data))[places]
+    for anchor, stretch, first, n in runs_of(data[places], size, wanted):
+        yield anchor, stretch, places[first], n
+
 
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs(rows: DataFrame, kind: str, size: int, only_anchors: bool = False) -> DataFrame:
+    """(doc, anchor, stretch, span) of all strings of (doc, text), or of those that (doc, text, open) names."""
+    names = ["anchor"] if only_anchors else ["anchor", "stretch", "span"]
+
+    def gathered(keys: pa.Array, found: list[tuple[int, tuple[np.ndarray, ...]]]) -> pa.RecordBatch:
+        texts = np.repeat([i for i, _ in found], [len(runs[0]) for _, runs in found])
+        anchor, stretch, first, n = (np.concatenate(c) for c in zip(*(runs for _, runs in found), strict=True))
+        columns = [anchor] if only_anchors else [anchor, stretch, (first << SPAN_BITS) | n]
+        return pa.record_batch([keys.take(pa.array(texts)), *(pa.array(c) for c in columns)], ["doc", *names])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, (key, text) in enumerate(zip(*batch.columns[:2], strict=True)):
+            found, n_runs = [], 0
+            for i, text in enumerate(batch.column(1)):
                 data = _bytes(text)
-                wanted = _covered(batch.column(2)[i], len(data)) if batch.num_columns > 2 else None
-                for columns in runs_of(data, size, wanted):
-                    yield _emit(key, columns, ["anchor", "stretch", "first", "n"])
+                for runs in open_runs(data, batch.column(2)[i], size) if batch.num_columns > 2 else runs_of(data, size):
+                    found.append((i, runs))
+                    n_runs += len(runs[0])
+                    if n_runs >= 1 << 16:
+                        yield gathered(batch.column(0), found)
+                        found, n_runs = [], 0
+            if found:
+                yield gathered(batch.column(0), found)
 
-    return rows.mapInArrow(lambda b: _together(found(b)), f"doc {kind}, anchor bigint, stretch bigint, first bigint, n bigint")
+    return rows.mapInArrow(run, ", ".join([f"doc {kind}", *(f"{c} bigint" for c in names)]))
 
 
-def repeated_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(doc, first, n): strings of each document, by first byte and number, that an earlier document holds."""
+def repeated_spans(docs: DataFrame, id_col: str, text_col: str, work: Workspace) -> DataFrame:
+    """(doc, span): strings of each document, by first byte and number, that an earlier document holds.
+
+    The result reads tables in ``work``.
+    """
     rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("doc IS NOT NULL")
     kind = rows.schema["doc"].dataType.simpleString()
-    repeated, runs = [], _runs(rows, kind, ANCHORS[0])
+    repeated = []
+    anchors, runs = _runs(rows, kind, ANCHORS[0], only_anchors=True), _runs(rows, kind, ANCHORS[0])
     for longer in (*ANCHORS[1:], None):
-        docs_of = runs.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
-        shared = stored(docs_of.where("low < high").select("anchor"), "shared-anchors")
-        runs = stored(runs.join(shared, "anchor"), "shared-runs")
-        earliest = stored(runs.groupBy("anchor", "stretch").agg(F.min("doc").alias("earliest")), "stretches")
-        placed = runs.join(earliest, ["anchor", "stretch"])
-        repeated.append(placed.where("doc > earliest").select("doc", "first", "n"))
+        docs_of = anchors.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
+        shared = work.stored(docs_of.where("low < high").select("anchor"), "shared-anchors")
+        met = work.stored(runs.join(shared, "anchor"), "shared-runs")
+        work.drop(runs, shared)
+        earliest = work.stored(met.groupBy("anchor", "stretch").agg(F.min("doc").alias("earliest")), "stretches")
+        placed = met.join(earliest, ["anchor", "stretch"])
+        repeated.append(work.stored(placed.where("doc > earliest").select("doc", "span"), "repeated-spans"))
         if longer is None:
             return reduce(DataFrame.unionByName, repeated)
         stretches = earliest.groupBy("anchor").agg(F.min("earliest").alias("low"), F.max("earliest").alias("high"))
-        tied = stored(stretches.where("low < high").select("anchor"), "ties")
+        tied = work.stored(stretches.where("low < high").select("anchor"), "ties")
         ties = placed.where("doc = earliest").join(tied, "anchor", "left_semi")
-        by_doc = stored(ties.groupBy("doc").agg(F.collect_list(F.struct("first", "n")).alias("open")), "open-runs")
-        runs = stored(_runs(rows.join(by_doc, "doc").select("doc", "text", "open"), kind, longer), "longer-anchors")
+        by_doc = work.stored(ties.groupBy("doc").agg(F.collect_list("span").alias("open")), "open-runs")
+        work.drop(met, earliest, tied)
+        anchors = runs = work.stored(_runs(rows.join(by_doc, "doc").select("doc", "text", "open"), kind, longer), "longer-anchors")
+        work.drop(by_doc)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -177,8 +191,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     empty. Rows that repeat an id are one document, rows without an id lose
     nothing, and texts shorter than ``LENGTH`` bytes never do.
     """
-    with shuffles_deleted(docs.sparkSession):
-        spans = repeated_spans(docs, id_col, text_col).groupBy("doc").agg(F.collect_list(F.struct("first", "n")).alias("spans"))
+    with shuffles_deleted(docs.sparkSession), Workspace() as work:
+        spans = repeated_spans(docs, id_col, text_col, work).groupBy("doc").agg(F.collect_list("span").alias("spans"))
         spans = stored(spans, "repeats")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

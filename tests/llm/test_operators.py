@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -257,6 +258,13 @@ def test_repeats_of_common_phrases(spark):
     assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in rows} == without_repeats(texts)
 
 
+def test_repeats_leave_only_the_result_on_disk(spark, docs):
+    folder = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:")) / "lakesift"
+    before = set(folder.glob("*"))
+    assert repeats.remove_repeats(docs).count() == len(TEXTS)
+    assert [p.name.split("-")[0] for p in set(folder.glob("*")) - before] == ["repeats"]
+
+
 def test_passages(docs, none):
     rows = passages.near_duplicate_passages(docs, "doc_id", "text").collect()
     assert {(r.doc_id, r.source_id) for r in rows} == {(3, 2), (4, 2), (5, 2)}
