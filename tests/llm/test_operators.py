@@ -272,6 +272,13 @@ def test_passages(docs, none):
     assert passages.near_duplicate_passages(none, "doc_id", "text").count() == 0
 
 
+def test_passages_leave_only_the_result_on_disk(spark, docs):
+    folder = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:")) / "lakesift"
+    before = set(folder.glob("*"))
+    assert passages.near_duplicate_passages(docs, "doc_id", "text").count() == 3
+    assert {p.name.rpartition("-")[0] for p in set(folder.glob("*")) - before} == {"found-passages"}
+
+
 @pytest.mark.parametrize(("length", "changed"), [(50, [25]), (80, [40]), (100, [33, 66])])
 def test_edited_passages(spark, length, changed):
     passage = [f"p{i}" for i in range(length)]
